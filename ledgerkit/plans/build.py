@@ -72,28 +72,35 @@ def refresh_silver_customers(spark: SparkSession, layout: Layout, customers: Dat
     return spark.table(layout.silver_customers)
 
 
-def insert_new_keys(spark: SparkSession, name: str, source: DataFrame, keys: list[str]) -> int:
+def insert_new_keys(spark: SparkSession, name: str, source: DataFrame, keys: list[str],
+                    before_write=None, after_write=None) -> int:
     """Insert-only merge into table ``name``: append source rows whose key is new.
 
     The new rows are counted before anything is written and frozen in the
     shared checkpoint folder, since recomputing the anti join after the append
     would find them present.  The append goes through a new state folder, so a
-    stopped run leaves the table as it was.  Returns the number of rows added.
+    stopped run leaves the table as it was and a rerun completes it.
+    ``before_write`` is called once the new rows are frozen and counted, and
+    ``after_write`` is passed to :func:`commit_new_state`; either may raise to
+    stop the run there.  Returns the number of rows added.
     """
     ensure_checkpoint_dir(spark)
     target = spark.table(name)
     fresh = new_rows(target, source, keys).checkpoint(eager=True)
     n = fresh.count()
+    if before_write is not None:
+        before_write()
     if n:
-        commit_new_state(spark, name, target.unionByName(fresh))
+        commit_new_state(spark, name, target.unionByName(fresh), after_write)
     return n
 
 
 def refresh_silver_transactions(spark: SparkSession, layout: Layout, trades: DataFrame,
-                                after=SILVER_BEFORE) -> int:
+                                after=SILVER_BEFORE, before_write=None, after_write=None) -> int:
     """Add trades after ``after`` whose transaction id is not yet in silver; returns rows added."""
     source = trades.where(F.col("transaction_date") > instant(after)).select(*SILVER_TRADE_COLUMNS)
-    return insert_new_keys(spark, layout.silver_transactions, source, ["transaction_id"])
+    return insert_new_keys(spark, layout.silver_transactions, source, ["transaction_id"],
+                           before_write, after_write)
 
 
 def refresh_silver_prices(spark: SparkSession, layout: Layout, ticks: DataFrame) -> int:
@@ -140,3 +147,33 @@ def ledger_refresh_cycle(spark: SparkSession, layout: Layout, customers: DataFra
     refresh_gold_transactions(spark, layout, closed, buy)
     refresh_gold_customers(spark, layout, buy, sell)
     return {"trades_added": added_trades, "ticks_added": added_ticks}
+
+
+def latest_rows(df: DataFrame, key: str, order: str) -> DataFrame:
+    """Per non-NULL ``key``, its distinct row with the greatest non-NULL ``order``.
+
+    Raises :class:`~ledgerkit.operators.merge.MergeConflictError` when two
+    different rows of one key tie on the greatest value.
+    """
+    from pyspark.sql import Window
+
+    from ledgerkit.operators.merge import MergeConflictError
+
+    rows = df.where(F.col(key).isNotNull() & F.col(order).isNotNull()).distinct()
+    top = (rows.withColumn("_rank", F.rank().over(Window.partitionBy(key).orderBy(F.col(order).desc())))
+           .where(F.col("_rank") == 1).drop("_rank"))
+    ties = top.groupBy(key).count().where(F.col("count") > 1).limit(5).collect()
+    if ties:
+        raise MergeConflictError(f"different rows tie on the latest {order} for {key} "
+                                 f"{[r[key] for r in ties]}")
+    return top
+
+
+def upsert_latest(spark: SparkSession, table: str, rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Upsert the latest row per key of ``rows`` into the snapshot ``table``, creating it if missing."""
+    source = latest_rows(rows, key, order)
+    if not spark.catalog.tableExists(table):
+        create_table_as(source, table)
+    else:
+        commit_new_state(spark, table, merge_upsert(spark.table(table), source, [key]))
+    return spark.table(table)

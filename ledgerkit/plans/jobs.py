@@ -297,3 +297,40 @@ def multi_priced_trades(spark: SparkSession, folder: str) -> DataFrame:
 def trade_value_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     i = _inputs(spark, folder)
     return quality.trade_value_reconciliation(i.trades, i.price_ticks)
+
+
+# ---------------------------------------------------------------- ingestion
+
+
+def preview_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Any ten rows of the trades table, for a quick look."""
+    return _inputs(spark, folder).trades.limit(10)
+
+
+def ingest_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Append accepted quote responses to bronze prices (rejects to their own table)."""
+    from ledgerkit.plans.ingest import ingest_quote_responses
+
+    layout = Layout.scratch(spark, "ingest_quotes")
+    ingest_quote_responses(spark, _inputs(spark, folder).quote_responses, layout.bronze_prices,
+                           layout.table("bronze", "quote_rejects"))
+    return spark.table(layout.bronze_prices)
+
+
+def quote_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerkit.sources.quotes import quote_reject_summary as summary
+
+    return summary(_inputs(spark, folder).quote_responses)
+
+
+def customer_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Set malformed landed customer documents aside and load the rest into bronze customers."""
+    from ledgerkit.plans.ingest import quarantine_customer_documents
+
+    layout = Layout.scratch(spark, "customer_file_quarantine")
+    return quarantine_customer_documents(spark, _inputs(spark, folder).customer_files,
+                                         layout.bronze_customers, layout.table("bronze", "customer_file_rejects"))
+
+
+BRONZE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM {name}" for name in INPUT_TABLES)

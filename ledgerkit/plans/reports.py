@@ -446,3 +446,20 @@ SELECT gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS ga
                                         AND t.transaction_date < g.gap_end) AS trades_inside
 FROM g WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 3600000000
 """
+
+
+LATE_TRADE_LOSS_REPORT_SQL = """
+WITH RECURSIVE runs(r) AS (
+  SELECT TIMESTAMPTZ '2026-02-03 00:00:00+00'
+  UNION ALL SELECT r + INTERVAL 1 DAY FROM runs WHERE r < TIMESTAMPTZ '2026-05-15 00:00:00+00'),
+marks AS (
+  SELECT r, (SELECT MAX(transaction_date) FROM trades WHERE inserted_at < r - INTERVAL 1 DAY) AS mark
+  FROM runs WHERE r > TIMESTAMPTZ '2026-02-03 00:00:00+00'
+  UNION ALL SELECT TIMESTAMPTZ '2026-02-03 00:00:00+00', NULL),
+arrivals AS (
+  SELECT t.*, (SELECT MIN(r) FROM runs WHERE r > t.inserted_at) AS first_run
+  FROM trades t WHERE t.inserted_at < TIMESTAMPTZ '2026-05-15 00:00:00+00')
+SELECT a.transaction_id, a.transaction_date, a.inserted_at, m.mark AS mark_at_arrival
+FROM arrivals a JOIN marks m ON m.r = a.first_run
+WHERE m.mark IS NOT NULL AND (a.transaction_date IS NULL OR a.transaction_date <= m.mark)
+"""

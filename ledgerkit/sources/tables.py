@@ -12,6 +12,7 @@ are not deleted by the library.  This assumes one writer per table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -156,13 +157,16 @@ def table_location(spark: SparkSession, name: str) -> str:
     return rows[0]["data_type"].rstrip("/")
 
 
-def commit_new_state(spark: SparkSession, name: str, df: DataFrame) -> str:
+def commit_new_state(spark: SparkSession, name: str, df: DataFrame,
+                     after_write: Callable[[str], None] | None = None) -> str:
     """Write ``df`` as the table's next state and switch the table to it atomically.
 
     ``df`` may read the table itself.  Its rows go to a new folder beside the
     table's current one; only after that write succeeds is the table repointed.
     Columns are taken by name and cast to the table's types, in the table's
-    order, so the schema is kept.  Returns the new folder.
+    order, so the schema is kept.  ``after_write`` is called with the new
+    folder once it is written and before the switch; an exception it raises
+    stops the commit with the table unchanged.  Returns the new folder.
     """
     current = table_location(spark, name)
     parent = current.rsplit("/", 1)[0]
@@ -171,6 +175,8 @@ def commit_new_state(spark: SparkSession, name: str, df: DataFrame) -> str:
     target = spark.table(name)
     df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in target.schema.fields])
     df.write.parquet(folder)
+    if after_write is not None:
+        after_write(folder)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
     spark.catalog.refreshTable(name)
     return folder
