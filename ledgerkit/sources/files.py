@@ -155,5 +155,5 @@ def parse_documents(files: DataFrame, schema: T.StructType = CUSTOMER_SCHEMA,
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Every file under ``path`` as one row ``(file_path, content)``, read as whole text."""
-    return (spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+    return (spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
             .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content")))
