@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.timeutil import MICROS_PER_HOUR, MICROS_PER_SECOND, micros
 
-TICKS_PER_BIN = 32
+TICKS_PER_BIN = 16
 _BIN = "_time_bin"
 
 

@@ -91,7 +91,7 @@ WHERE customer_id IN (SELECT a.customer_id FROM account_holders a JOIN blocked_n
 def customers_without_trades(customers: DataFrame, excluded: DataFrame, trades: DataFrame) -> DataFrame:
     """Silver customer ids with no trade at all in the source, and their snapshot count."""
     silver = silver_customers(customers, excluded)
-    traded = trades.select("customer_id").where(F.col("customer_id").isNotNull())
+    traded = trades.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     return (silver.where(F.col("customer_id").isNotNull())
             .groupBy("customer_id").agg(F.count(F.lit(1)).alias("snapshots"))
             .join(traded, "customer_id", "left_anti"))
@@ -325,15 +325,24 @@ GROUP BY 1, 2 HAVING COUNT(*) > 1
 
 
 def trade_value_reconciliation(trades: DataFrame, ticks: DataFrame, tolerance: float = 0.05) -> DataFrame:
-    """Trades whose recorded USD value strays more than ``tolerance`` from the matched tick's value."""
+    """Trades whose recorded USD value strays more than ``tolerance`` from the matched tick's value.
+
+    The matched pairs pass through a one-row generator before the value test.
+    Without it the optimizer folds the test into the join condition, where the
+    rounding runs for every candidate tick of a bin instead of once per match.
+    """
     m = match_ticks(trades.select("transaction_id", "transaction_date", "usd_value", "btc_amount"),
                     ticks.select("amount", "datetime"), closed="right")
-    priced = round_cents(F.abs(F.col("p.btc_amount")) * F.col("i.amount").cast("double"))
-    rows = (m.where(F.col("p.usd_value").isNotNull() & F.col("p.btc_amount").isNotNull()
-                    & F.col("i.amount").isNotNull())
-            .select(F.col("p.transaction_id").alias("transaction_id"),
+    pair = F.struct(F.col("p.transaction_id").alias("transaction_id"),
                     F.col("p.transaction_date").alias("transaction_date"),
-                    F.col("p.usd_value").alias("usd_value"), priced.alias("priced_usd"))
+                    F.col("p.usd_value").alias("usd_value"),
+                    F.col("p.btc_amount").alias("btc_amount"),
+                    F.col("i.amount").cast("double").alias("tick_amount"))
+    matched = m.select(F.inline(F.array(pair)))
+    rows = (matched.where(F.col("usd_value").isNotNull() & F.col("btc_amount").isNotNull()
+                          & F.col("tick_amount").isNotNull())
+            .select("transaction_id", "transaction_date", "usd_value",
+                    round_cents(F.abs(F.col("btc_amount")) * F.col("tick_amount")).alias("priced_usd"))
             .where(F.col("priced_usd") > 0))
     deviation = (F.col("usd_value") - F.col("priced_usd")) / F.col("priced_usd")
     return rows.withColumn("deviation", deviation).where(F.abs(F.col("deviation")) > tolerance)

@@ -95,7 +95,10 @@ def inspect_responses(responses: DataFrame) -> DataFrame:
     bad_status = F.struct(F.lit(BAD_STATUS).alias("reason"), F.lit(None).cast("double").alias("amount"),
                           F.lit(None).cast("string").alias("base"), F.lit(None).cast("string").alias("currency"))
     ok_status = F.coalesce(F.col("status") == 200, F.lit(False))
-    return responses.withColumn("_q", F.when(ok_status, inspect_body_udf(F.col("body"))).otherwise(bad_status))
+    # Spark evaluates a Python UDF on every row, even inside CASE WHEN, so only
+    # status-200 bodies are handed to it; error pages stay in the JVM.
+    inspected = inspect_body_udf(F.when(ok_status, F.col("body")))
+    return responses.withColumn("_q", F.when(ok_status, inspected).otherwise(bad_status))
 
 
 def quote_ticks(inspected: DataFrame) -> DataFrame:
