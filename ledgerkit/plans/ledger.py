@@ -141,22 +141,25 @@ WHERE transaction_date > TIMESTAMPTZ '2026-02-01 00:00:00+00'
 
 SILVER_PRICES_SQL = "SELECT amount, datetime FROM price_ticks"
 
-_PRICED_SQL = """
-WITH t AS (""" + SILVER_TRANSACTIONS_SQL + """),
-p AS (SELECT amount, datetime, LAG(datetime) OVER (ORDER BY datetime, amount ASC NULLS FIRST) AS prev
-      FROM price_ticks WHERE datetime IS NOT NULL),
-g AS (
+_VALUE_SQL = """
 SELECT t.transaction_id, t.customer_id, t.btc_amount, t.transaction_type,
        CAST(round(CAST(CAST(CASE WHEN t.transaction_type = 'compra' THEN -(t.btc_amount * p.amount)
                                  ELSE t.btc_amount * p.amount END AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE)
          AS transaction_value_in_usd,
        t.transaction_date
-FROM t JOIN p ON {match})
+FROM t JOIN p ON """
+
+_PRICED_SQL = """
+WITH t AS (""" + SILVER_TRANSACTIONS_SQL + """),
+p AS (SELECT amount, datetime, LAG(datetime) OVER (ORDER BY datetime, amount ASC NULLS FIRST) AS prev
+      FROM price_ticks WHERE datetime IS NOT NULL),
+g AS ({match})
 """
 
-_BOTH = "t.transaction_date >= COALESCE(p.prev, p.datetime) AND t.transaction_date <= p.datetime"
-_RIGHT = ("(t.transaction_date > p.prev AND t.transaction_date <= p.datetime) "
-          "OR (p.prev IS NULL AND t.transaction_date = p.datetime)")
+_BOTH = _VALUE_SQL + "t.transaction_date >= COALESCE(p.prev, p.datetime) AND t.transaction_date <= p.datetime"
+# Right-closed: (prev, t], and the first tick only at its own instant; the two cases never overlap.
+_RIGHT = (_VALUE_SQL + "t.transaction_date > p.prev AND t.transaction_date <= p.datetime"
+          + " UNION ALL " + _VALUE_SQL + "p.prev IS NULL AND t.transaction_date = p.datetime")
 
 GOLD_TRANSACTIONS_SQL = _PRICED_SQL.format(match=_BOTH) + "SELECT * FROM g"
 

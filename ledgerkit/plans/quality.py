@@ -303,8 +303,10 @@ FROM trades t JOIN p ON t.transaction_date >= COALESCE(p.prev, p.datetime) AND t
 
 TRADE_TICK_MATCH_RIGHT_SQL = TICK_RANGES_SQL + """
 SELECT t.transaction_id, t.transaction_date, p.datetime AS tick_datetime, p.amount AS tick_amount
-FROM trades t JOIN p ON (t.transaction_date > p.prev AND t.transaction_date <= p.datetime)
-                     OR (p.prev IS NULL AND t.transaction_date = p.datetime)
+FROM trades t JOIN p ON t.transaction_date > p.prev AND t.transaction_date <= p.datetime
+UNION ALL
+SELECT t.transaction_id, t.transaction_date, p.datetime AS tick_datetime, p.amount AS tick_amount
+FROM trades t JOIN p ON p.prev IS NULL AND t.transaction_date = p.datetime
 """
 
 
@@ -349,12 +351,13 @@ def trade_value_reconciliation(trades: DataFrame, ticks: DataFrame, tolerance: f
 
 
 TRADE_VALUE_RECONCILIATION_SQL = TICK_RANGES_SQL + """,
-m AS (SELECT t.transaction_id, t.transaction_date, t.usd_value,
-             CAST(round(CAST(CAST(abs(t.btc_amount) * p.amount AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE)
+j AS (SELECT t.*, p.amount FROM trades t JOIN p ON t.transaction_date > p.prev AND t.transaction_date <= p.datetime
+      UNION ALL
+      SELECT t.*, p.amount FROM trades t JOIN p ON p.prev IS NULL AND t.transaction_date = p.datetime),
+m AS (SELECT transaction_id, transaction_date, usd_value,
+             CAST(round(CAST(CAST(abs(btc_amount) * amount AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE)
                AS priced_usd
-      FROM trades t JOIN p ON ((t.transaction_date > p.prev AND t.transaction_date <= p.datetime)
-                               OR (p.prev IS NULL AND t.transaction_date = p.datetime))
-      WHERE t.usd_value IS NOT NULL AND t.btc_amount IS NOT NULL AND p.amount IS NOT NULL)
+      FROM j WHERE usd_value IS NOT NULL AND btc_amount IS NOT NULL AND amount IS NOT NULL)
 SELECT transaction_id, transaction_date, usd_value, priced_usd, (usd_value - priced_usd) / priced_usd AS deviation
 FROM m WHERE priced_usd > 0 AND abs(usd_value - priced_usd) / priced_usd > 0.05
 """
