@@ -107,15 +107,27 @@ def negative_balance_customers(spark: SparkSession, folder: str) -> DataFrame:
             .distinct())
 
 
-def export_gold_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Write gold transactions partitioned by UTC trade day and read the folder back."""
+def export_gold_by_day(spark: SparkSession, folder: str, files_per_day: int = 4) -> DataFrame:
+    """Write gold transactions partitioned by UTC trade day and read the folder back.
+
+    Each day is spread over ``files_per_day`` writer tasks (by a hash of the
+    transaction id), so a heavy day is not written by one task and a light day
+    does not become hundreds of small files.  Rerunning replaces the folder.
+    """
     out = new_work_folder(spark, "export_gold_by_day")
-    valued = _valued_trades(_inputs(spark, folder)).withColumn("trade_day", utc_date("transaction_date"))
-    (valued.repartition("trade_day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("trade_day").parquet(out))
+    write_by_day(_valued_trades(_inputs(spark, folder)), out, files_per_day)
     return spark.read.parquet(out).select(*ledger.GOLD_TRADE_COLUMNS, F.col("trade_day").cast("date"))
 
 
+def write_by_day(valued: DataFrame, out: str, files_per_day: int = 4) -> None:
+    """Overwrite ``out`` with the rows partitioned into one subfolder per UTC trade day."""
+    spread = F.pmod(F.xxhash64("transaction_id"), F.lit(files_per_day))
+    (valued.withColumn("trade_day", utc_date("transaction_date"))
+     .repartition("trade_day", spread)
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("trade_day").parquet(out))
+
+
 # ---------------------------------------------------------------- reports
 
 

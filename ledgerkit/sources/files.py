@@ -5,8 +5,8 @@ the declared schema, never inferred: one row per element of a top-level array,
 one row for a bare object, none for ``[]``.  The reader's defaults decide the
 odd cases: a leading byte-order mark is skipped, a truncated document gives one
 all-NULL row, a JSON Lines file gives its first object, and a value that does
-not read as its declared type is NULL.  Timestamps without a zone are in the
-session time zone (UTC for the ledger).
+not read as its declared type is NULL.  Timestamps without a zone are read
+as UTC, whatever the session time zone.
 
 :func:`classify_documents` sets aside documents that are not one well-formed
 JSON array of objects or one object, so a loader can quarantine them and parse
@@ -39,6 +39,7 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType = CUSTOMER_SC
     return (spark.read.schema(schema)
             .option("multiLine", True)
             .option("recursiveFileLookup", True)
+            .option("timeZone", "UTC")
             .json(path))
 
 
@@ -148,8 +149,9 @@ def parse_documents(files: DataFrame, schema: T.StructType = CUSTOMER_SCHEMA,
     """
     text = F.regexp_replace(F.col(content), "^\ufeff", "")
     is_array = text.rlike(r"^\s*\[")
-    elements = F.when(is_array, F.from_json(text, T.ArrayType(schema))).otherwise(
-        F.array(F.from_json(text, schema)))
+    utc = {"timeZone": "UTC"}
+    elements = F.when(is_array, F.from_json(text, T.ArrayType(schema), utc)).otherwise(
+        F.array(F.from_json(text, schema, utc)))
     return files.select(F.explode(elements).alias("_row")).select("_row.*")
 
 

@@ -54,7 +54,8 @@ def append_stream(df: DataFrame, table: str, checkpoint: str, name: str | None =
 def read_json_stream(spark: SparkSession, path: str, schema: T.StructType = CUSTOMER_SCHEMA,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Newly landed multi-line JSON documents under ``path`` (recursively), declared schema."""
-    r = spark.readStream.schema(schema).option("multiLine", True).option("recursiveFileLookup", True)
+    r = (spark.readStream.schema(schema).option("multiLine", True).option("recursiveFileLookup", True)
+         .option("timeZone", "UTC"))
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.json(path)
