@@ -346,3 +346,14 @@ def customer_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 BRONZE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM {name}" for name in INPUT_TABLES)
+
+
+# ---------------------------------------------------------------- statements
+
+
+def daily_closing_price(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_closing_price(_inputs(spark, folder).price_ticks)
+
+
+def customer_daily_position(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_daily_position(_inputs(spark, folder).trades)

@@ -463,3 +463,53 @@ SELECT a.transaction_id, a.transaction_date, a.inserted_at, m.mark AS mark_at_ar
 FROM arrivals a JOIN marks m ON m.r = a.first_run
 WHERE m.mark IS NOT NULL AND (a.transaction_date IS NULL OR a.transaction_date <= m.mark)
 """
+
+
+# ---------------------------------------------------------------- statements
+
+
+def daily_closing_price(ticks: DataFrame, base: str = "BTC", currency: str = "USD") -> DataFrame:
+    """Last quote of each UTC day for one pair (ticks ordered by time, then amount), for valuing at the close."""
+    return (ticks.where((F.col("base") == base) & (F.col("currency") == currency)
+                        & F.col("amount").isNotNull() & F.col("datetime").isNotNull())
+            .groupBy(utc_date("datetime").alias("price_day"))
+            .agg(F.max(F.struct("datetime", "amount")).alias("_last"), F.count(F.lit(1)).alias("ticks"))
+            .select("price_day", F.col("_last.amount").alias("close"), F.col("_last.datetime").alias("close_at"),
+                    "ticks"))
+
+
+DAILY_CLOSING_PRICE_SQL = """
+SELECT CAST(timezone('UTC', datetime) AS DATE) AS price_day, arg_max(amount, (datetime, amount)) AS close,
+       MAX(datetime) AS close_at, COUNT(*) AS ticks
+FROM price_ticks
+WHERE base = 'BTC' AND currency = 'USD' AND amount IS NOT NULL AND datetime IS NOT NULL
+GROUP BY 1
+"""
+
+
+def customer_daily_position(trades: DataFrame, buy: str = BUY, sell: str = SELL) -> DataFrame:
+    """Each customer's net BTC moved on each UTC trade day and the cumulative position at its close.
+
+    Trades are first reduced to one row per (customer, day), so the running
+    window per customer spans days, not trades: a hot customer's window is as
+    long as the calendar, whatever its trade count.
+    """
+    step = F.coalesce(signed_btc(buy=buy, sell=sell), F.lit(0.0))
+    daily = (trades.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+             .groupBy("customer_id", utc_date("transaction_date").alias("trade_day"))
+             .agg(F.sum(step).alias("net_btc"), F.count(F.lit(1)).alias("trade_rows")))
+    upto = Window.partitionBy("customer_id").orderBy("trade_day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("position_btc", F.sum("net_btc").over(upto))
+
+
+CUSTOMER_DAILY_POSITION_SQL = """
+WITH d AS (
+  SELECT customer_id, CAST(timezone('UTC', transaction_date) AS DATE) AS trade_day,
+         SUM(CASE WHEN transaction_type = 'compra' THEN COALESCE(btc_amount, 0)
+                  WHEN transaction_type = 'venda' THEN -COALESCE(btc_amount, 0) ELSE 0 END) AS net_btc,
+         COUNT(*) AS trade_rows
+  FROM trades WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY 1, 2)
+SELECT customer_id, trade_day, net_btc, trade_rows,
+       SUM(net_btc) OVER (PARTITION BY customer_id ORDER BY trade_day) AS position_btc
+FROM d
+"""

@@ -59,6 +59,8 @@ CASES = {
     "trade_value_reconciliation": (jobs.trade_value_reconciliation, quality.TRADE_VALUE_RECONCILIATION_SQL),
     "ingest_quotes": (jobs.ingest_quotes, quotes.QUOTE_TICKS_SQL),
     "quote_reject_summary": (jobs.quote_reject_summary, quotes.QUOTE_REJECT_SUMMARY_SQL),
+    "daily_closing_price": (jobs.daily_closing_price, reports.DAILY_CLOSING_PRICE_SQL),
+    "customer_daily_position": (jobs.customer_daily_position, reports.CUSTOMER_DAILY_POSITION_SQL),
 }
 
 
