@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.money import side_amount, signed_btc, signed_usd_value
+from ledgerkit.functions.money import side_amount, signed_usd_value
 from ledgerkit.functions.timeutil import instant
 from ledgerkit.labels import BUY, SELL, SILVER_AFTER, SILVER_BEFORE
 from ledgerkit.operators.intervals import match_ticks
