@@ -44,3 +44,10 @@ def test_reports_stay_in_whole_stage_codegen(spark, small_dir):
         plan = _plan(job(spark, small_dir))
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
         assert "NestedLoopJoin" not in plan and "Cartesian" not in plan
+
+
+def test_running_position_windows_are_cut_by_time(spark, small_dir):
+    plan = _plan(jobs.running_btc_position(spark, small_dir))
+    # The running sum is partitioned by customer and time bucket, not by customer alone.
+    assert "hashpartitioning(customer_id" in plan and "_bucket" in plan
+    assert "SinglePartition" not in plan
