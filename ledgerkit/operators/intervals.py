@@ -62,12 +62,14 @@ def _tie_order(order_cols: tuple[str, ...]) -> list[Column]:
 def previous_timestamp(ticks: DataFrame, time_col: str = "datetime",
                        order_cols: tuple[str, ...] = ("amount",),
                        out: str = "prev_timestamp",
-                       bin_micros: int | None = None) -> DataFrame:
+                       bin_micros: int | None = None,
+                       keep_untimed: bool = True) -> DataFrame:
     """Add ``out``: the time of the row just before each row in one time-ordered series.
 
     The order is ``time_col`` ascending with NULLs first, then ``order_cols``
     ascending with NULLs first.  Rows with a NULL time, and the first timed row,
-    get NULL.  Rows tied on every ordering column are interchangeable.
+    get NULL.  Rows tied on every ordering column are interchangeable.  With
+    ``keep_untimed`` false, rows with a NULL time are dropped instead.
     """
     if bin_micros is None:
         bin_micros = choose_bin_micros(ticks, time_col)
@@ -82,6 +84,8 @@ def previous_timestamp(ticks: DataFrame, time_col: str = "datetime",
     columns = ticks.columns
     with_prev = (lagged.join(carry, _BIN, "left")
                  .select(*columns, F.coalesce("_prev_in_bin", "_carry").alias(out)))
+    if not keep_untimed:
+        return with_prev
     untimed = ticks.where(t.isNull()).select(*columns, F.lit(None).cast("timestamp").alias(out))
     return with_prev.unionByName(untimed)
 
@@ -97,8 +101,7 @@ def price_ranges(ticks: DataFrame, closed: str = "both", time_col: str = "dateti
     """
     if closed not in ("both", "right"):
         raise ValueError(f"closed must be 'both' or 'right', not {closed!r}")
-    timed = ticks.where(F.col(time_col).isNotNull())
-    with_prev = previous_timestamp(timed, time_col, order_cols, bin_micros=bin_micros)
+    with_prev = previous_timestamp(ticks, time_col, order_cols, bin_micros=bin_micros, keep_untimed=False)
     ranged = (with_prev
               .withColumn("_lo", F.coalesce(F.col("prev_timestamp"), F.col(time_col)))
               .withColumn("_hi", F.col(time_col)))

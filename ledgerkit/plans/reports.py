@@ -423,7 +423,7 @@ def price_gaps(ticks: DataFrame, trades: DataFrame, min_gap_seconds: float = 360
                bin_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """Stretches longer than ``min_gap_seconds`` without a tick, with the trades inside them."""
     instants = ticks.where(F.col("datetime").isNotNull()).select("datetime").distinct()
-    with_prev = previous_timestamp(instants, "datetime", order_cols=(), bin_micros=bin_micros)
+    with_prev = previous_timestamp(instants, "datetime", order_cols=(), bin_micros=bin_micros, keep_untimed=False)
     gaps = (with_prev.where(F.col("prev_timestamp").isNotNull())
             .select(F.col("prev_timestamp").alias("gap_start"), F.col("datetime").alias("gap_end"),
                     seconds_between("datetime", "prev_timestamp").alias("gap_seconds"))

@@ -54,7 +54,7 @@ def _tagged(df: DataFrame, kind: str) -> DataFrame:
 def affected_days(all_ticks: DataFrame, new_batch: int, new_trade_days: DataFrame) -> DataFrame:
     """Trade days whose pricing the ticks of batch ``new_batch`` (and the new trades) can change."""
     timed = all_ticks.where(F.col("datetime").isNotNull())
-    ranged = previous_timestamp(timed.select("amount", "datetime", "batch"))
+    ranged = previous_timestamp(timed.select("amount", "datetime", "batch"), keep_untimed=False)
     new = ranged.where(F.col("batch") == new_batch)
     lo = F.coalesce(F.col("prev_timestamp"), F.col("datetime"))
     spans = new.select(lo.alias("lo"), F.col("datetime").alias("hi"))
