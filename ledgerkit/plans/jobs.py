@@ -16,7 +16,7 @@ from ledgerkit.functions.timeutil import utc_date
 from ledgerkit.labels import SILVER_AFTER, SILVER_BEFORE
 from ledgerkit.plans import build, ledger, quality, reports
 from ledgerkit.sources.inputs import INPUT_TABLES, Inputs
-from ledgerkit.sources.tables import Layout, create_table_as, new_work_folder, overwrite_table
+from ledgerkit.sources.tables import Layout, create_table_as, new_work_folder
 
 
 def _inputs(spark: SparkSession, folder: str) -> Inputs:
@@ -265,24 +265,16 @@ def customer_wallet_summary(spark: SparkSession, folder: str) -> DataFrame:
 def validate_account_holders(spark: SparkSession, folder: str) -> DataFrame:
     """Flag every customer row; failing rows go to a quarantine table, which is returned."""
     i = _inputs(spark, folder)
-    layout = Layout.scratch(spark, "validate_account_holders")
-    flagged = quality.flag_account_holders(i.account_holders, i.blocked_names)
-    passed, failed = quality.split_by_flags(flagged, quality.ACCOUNT_FLAGS)
-    name = layout.table("bronze", "customers_quarantine")
-    overwrite_table(failed, name)
-    overwrite_table(passed, layout.bronze_customers)
+    name = Layout.scratch(spark, "validate_account_holders").table("bronze", "customers_quarantine")
+    quality.quarantine(quality.flag_account_holders(i.account_holders, i.blocked_names), quality.ACCOUNT_FLAGS, name)
     return spark.table(name).select("customer_id", "name", "email", "last_update", *quality.ACCOUNT_FLAGS)
 
 
 def validate_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Flag every source trade; failing rows go to a quarantine table, which is returned."""
     i = _inputs(spark, folder)
-    layout = Layout.scratch(spark, "validate_trades")
-    flagged = quality.flag_trades(i.trades, i.account_holders)
-    passed, failed = quality.split_by_flags(flagged, quality.TRADE_FLAGS)
-    name = layout.table("bronze", "transactions_quarantine")
-    overwrite_table(failed, name)
-    overwrite_table(passed, layout.bronze_transactions)
+    name = Layout.scratch(spark, "validate_trades").table("bronze", "transactions_quarantine")
+    quality.quarantine(quality.flag_trades(i.trades, i.account_holders), quality.TRADE_FLAGS, name)
     return spark.table(name).select("transaction_id", "inserted_at", *quality.TRADE_FLAGS)
 
 

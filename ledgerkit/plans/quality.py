@@ -178,6 +178,16 @@ def split_by_flags(flagged: DataFrame, flags: list[str]) -> tuple[DataFrame, Dat
     return passing, flagged.where(failed)
 
 
+def quarantine(flagged: DataFrame, flags: list[str], table: str) -> DataFrame:
+    """Append the failing rows, with their flags, to ``table``; return the passing rows.
+
+    The passing rows come back unchanged and unevaluated, for the next stage.
+    """
+    passing, failed = split_by_flags(flagged, flags)
+    failed.write.mode("append").saveAsTable(table)
+    return passing
+
+
 def flag_account_holders(customers: DataFrame, excluded: DataFrame) -> DataFrame:
     """Every customer row with its six check flags."""
     names = excluded.select(F.col("name").alias("_blocked_name")).where(F.col("_blocked_name").isNotNull()).distinct()

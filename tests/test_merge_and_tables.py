@@ -104,3 +104,15 @@ def test_latest_rows_fail_on_conflicting_ties(spark):
         build.latest_rows(df, "customer_id", "last_update")
     assert _rows(build.latest_rows(df.where(F.col("customer_id") == "b"), "customer_id", "last_update")) == [
         ("b", 2, "z")]
+
+
+def test_quarantine_passes_the_other_rows_on_unchanged(spark, small_dir):
+    from ledgerkit.plans import quality
+    from ledgerkit.sources.inputs import Inputs
+
+    i = Inputs(spark, small_dir)
+    name = Layout.scratch(spark, "test_quarantine_trades").table("bronze", "quarantine")
+    passing = quality.quarantine(quality.flag_trades(i.trades, i.account_holders), quality.TRADE_FLAGS, name)
+    assert passing.columns == i.trades.columns
+    assert passing.count() + spark.table(name).count() == i.trades.count()
+    assert passing.where(F.col("transaction_type").isin("compra", "venda") == F.lit(False)).count() == 0
