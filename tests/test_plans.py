@@ -51,3 +51,13 @@ def test_running_position_windows_are_cut_by_time(spark, small_dir):
     # The running sum is partitioned by customer and time bucket, not by customer alone.
     assert "hashpartitioning(customer_id" in plan and "_bucket" in plan
     assert "SinglePartition" not in plan
+
+
+def test_scale_settings_size_partitions_from_input(spark, small_dir):
+    from ledgerkit.session import folder_bytes, scale_settings
+
+    hundred_tb = scale_settings(100 * 1024 **4, cores=8000)
+    assert int(hundred_tb["spark.sql.shuffle.partitions"]) == 409600
+    assert hundred_tb["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(scale_settings(1, cores=8)["spark.sql.shuffle.partitions"]) == 16
+    assert folder_bytes(spark, small_dir) > 0
