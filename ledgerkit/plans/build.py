@@ -23,12 +23,12 @@ leaves the table untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.timeutil import instant
 from ledgerkit.labels import BUY, SELL, SILVER_AFTER, SILVER_BEFORE
-from ledgerkit.operators.merge import merge_if_changed, merge_upsert, new_rows
+from ledgerkit.operators.merge import MergeConflictError, merge_if_changed, merge_upsert, new_rows
 from ledgerkit.plans.ledger import (
     GOLD_COMPARED, SILVER_TRADE_COLUMNS, gold_customers, gold_transactions, silver_customers,
     silver_prices, silver_transactions)
@@ -155,10 +155,6 @@ def latest_rows(df: DataFrame, key: str, order: str) -> DataFrame:
     Raises :class:`~ledgerkit.operators.merge.MergeConflictError` when two
     different rows of one key tie on the greatest value.
     """
-    from pyspark.sql import Window
-
-    from ledgerkit.operators.merge import MergeConflictError
-
     rows = df.where(F.col(key).isNotNull() & F.col(order).isNotNull()).distinct()
     top = (rows.withColumn("_rank", F.rank().over(Window.partitionBy(key).orderBy(F.col(order).desc())))
            .where(F.col("_rank") == 1).drop("_rank"))

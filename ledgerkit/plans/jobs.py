@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from ledgerkit.functions.timeutil import utc_date
 from ledgerkit.labels import SILVER_AFTER, SILVER_BEFORE
 from ledgerkit.plans import build, ledger, quality, reports
+from ledgerkit.plans.ingest import ingest_quote_responses, quarantine_customer_documents
+from ledgerkit.sources import quotes
 from ledgerkit.sources.inputs import INPUT_TABLES, Inputs
 from ledgerkit.sources.tables import Layout, create_table_as, new_work_folder
 
@@ -313,8 +315,6 @@ def preview_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Append accepted quote responses to bronze prices (rejects to their own table)."""
-    from ledgerkit.plans.ingest import ingest_quote_responses
-
     layout = Layout.scratch(spark, "ingest_quotes")
     ingest_quote_responses(spark, _inputs(spark, folder).quote_responses, layout.bronze_prices,
                            layout.table("bronze", "quote_rejects"))
@@ -322,15 +322,11 @@ def ingest_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quote_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
-    from ledgerkit.sources.quotes import quote_reject_summary as summary
-
-    return summary(_inputs(spark, folder).quote_responses)
+    return quotes.quote_reject_summary(_inputs(spark, folder).quote_responses)
 
 
 def customer_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Set malformed landed customer documents aside and load the rest into bronze customers."""
-    from ledgerkit.plans.ingest import quarantine_customer_documents
-
     layout = Layout.scratch(spark, "customer_file_quarantine")
     return quarantine_customer_documents(spark, _inputs(spark, folder).customer_files,
                                          layout.bronze_customers, layout.table("bronze", "customer_file_rejects"))
