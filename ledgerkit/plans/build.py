@@ -113,10 +113,13 @@ def refresh_gold_transactions(spark: SparkSession, layout: Layout, closed: str =
     """Reprice every silver trade, update changed gold rows and insert new ones.
 
     Raises :class:`~ledgerkit.operators.merge.MergeConflictError`, leaving the
-    table unchanged, if a gold row matches several repriced rows.
+    table unchanged, if a gold row matches several repriced rows.  The
+    repricing is frozen in the shared checkpoint folder first, so the key
+    check and the merge read it once and see the same rows.
     """
+    ensure_checkpoint_dir(spark)
     source = gold_transactions(spark.table(layout.silver_transactions), spark.table(layout.silver_prices),
-                               closed=closed, buy=buy)
+                               closed=closed, buy=buy).checkpoint(eager=True)
     target = spark.table(layout.gold_transactions)
     commit_new_state(spark, layout.gold_transactions,
                      merge_if_changed(target, source, ["transaction_id"], GOLD_COMPARED))
@@ -127,10 +130,13 @@ def refresh_gold_customers(spark: SparkSession, layout: Layout, buy: str = BUY,
     """Recompute every balance and upsert it into gold customers on ``customer_id``.
 
     Raises :class:`~ledgerkit.operators.merge.MergeConflictError`, leaving the
-    table unchanged, if a gold row matches several recomputed rows.
+    table unchanged, if a gold row matches several recomputed rows.  The
+    balances are frozen in the shared checkpoint folder first, so the key check
+    and the merge read them once and see the same rows.
     """
+    ensure_checkpoint_dir(spark)
     source = gold_customers(spark.table(layout.silver_customers), spark.table(layout.gold_transactions),
-                            buy=buy, sell=sell)
+                            buy=buy, sell=sell).checkpoint(eager=True)
     target = spark.table(layout.gold_customers)
     commit_new_state(spark, layout.gold_customers, merge_upsert(target, source, ["customer_id"]))
     return spark.table(layout.gold_customers)
