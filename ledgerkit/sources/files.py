@@ -16,8 +16,10 @@ only the rest (:func:`parse_documents`).
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,7 +94,8 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
-_DECODER = json.JSONDecoder(parse_constant=_reject_constant)
+def _decoder() -> json.JSONDecoder:
+    return json.JSONDecoder(parse_constant=_reject_constant)
 
 
 def document_shape(content: str | None) -> str:
@@ -106,8 +109,9 @@ def document_shape(content: str | None) -> str:
         return NOT_OBJECTS
     text = content[1:] if content.startswith(BOM) else content
     body = text.strip()
+    decoder = _decoder()
     try:
-        value = _DECODER.decode(body)
+        value = decoder.decode(body)
     except ValueError:
         value = None
     else:
@@ -117,17 +121,22 @@ def document_shape(content: str | None) -> str:
     if _ends_inside_value(body):
         return TRUNCATED
     try:
-        _, end = _DECODER.raw_decode(body)
+        _, end = decoder.raw_decode(body)
     except ValueError:
         return NOT_OBJECTS
     rest = body[end:].lstrip()
     try:
-        _DECODER.raw_decode(rest)
+        decoder.raw_decode(rest)
     except ValueError:
         return NOT_OBJECTS
     return SEVERAL
 
 
+# The UDF travels to the Python workers with its code, so executors need not
+# have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(T.StringType())
 def document_shape_udf(content: pd.Series) -> pd.Series:
     return content.map(document_shape)

@@ -24,8 +24,10 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,9 +54,6 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
-_DECODER = json.JSONDecoder(parse_constant=_reject_constant)
-
-
 def _text_field(value):
     return value if isinstance(value, str) else (None if value is None else json.dumps(value))
 
@@ -64,7 +63,7 @@ def inspect_body(body: str | None) -> tuple[str, float | None, str | None, str |
     if body is None:
         return BAD_BODY, None, None, None
     try:
-        doc = _DECODER.decode(body)
+        doc = json.loads(body, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return BAD_BODY, None, None, None
     if not isinstance(doc, dict):
@@ -84,6 +83,11 @@ def inspect_body(body: str | None) -> tuple[str, float | None, str | None, str |
     return ACCEPTED, amount, _text_field(data.get("base")), _text_field(data.get("currency"))
 
 
+# The UDF travels to the Python workers with its code, so executors need not
+# have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(INSPECTION)
 def inspect_body_udf(body: pd.Series) -> pd.DataFrame:
     rows = [inspect_body(b) for b in body.where(body.notna(), None)]
