@@ -6,8 +6,10 @@ one task) feeding a theta join with no equality key (a nested loop of all trades
 by all ticks).  Both are replaced here by equi-joins on a time *bin*:
 
 * :func:`previous_timestamp` lags within each bin, and the first tick of a bin
-  takes the last time of the previous non-empty bin from a one-row-per-bin
-  summary.  Only that summary is ordered globally.
+  takes the last time of the previous non-empty bin.  That carry comes from a
+  one-row-per-bin summary, itself lagged within groups of ``BINS_PER_GROUP``
+  bins, with one row per group ordered globally: every window is bounded
+  whatever the size of the series.
 * :func:`interval_join` explodes each interval over the bins it touches, gives
   each point its single bin, equi-joins on the bin and applies the exact range
   test.  A point lies in one bin, so no match is produced twice.
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 from ledgerkit.functions.timeutil import MICROS_PER_HOUR, MICROS_PER_SECOND, micros
 
 TICKS_PER_BIN = 16
+BINS_PER_GROUP = 4096
 _BIN = "_time_bin"
 
 
@@ -59,6 +62,23 @@ def _tie_order(order_cols: tuple[str, ...]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in order_cols]
 
 
+def bin_carry(bins: DataFrame) -> DataFrame:
+    """``(_time_bin, _carry)``: for each non-empty bin, the last time of the non-empty bin before it.
+
+    ``bins`` holds one row per non-empty bin with its last time ``_bin_last``.
+    The lag runs within groups of ``BINS_PER_GROUP`` consecutive bins; the
+    first bin of a group takes the last time of the previous non-empty group,
+    from a summary of one row per group.
+    """
+    grouped = bins.withColumn("_group", F.floor(F.col(_BIN) / F.lit(BINS_PER_GROUP)))
+    within = grouped.withColumn("_carry_in", F.lag("_bin_last").over(Window.partitionBy("_group").orderBy(_BIN)))
+    groups = (grouped.groupBy("_group").agg(F.max("_bin_last").alias("_group_last"))
+              .withColumn("_group_carry", F.lag("_group_last").over(Window.orderBy("_group")))
+              .select("_group", "_group_carry"))
+    return (within.join(groups, "_group", "left")
+            .select(_BIN, F.coalesce("_carry_in", "_group_carry").alias("_carry")))
+
+
 def previous_timestamp(ticks: DataFrame, time_col: str = "datetime",
                        order_cols: tuple[str, ...] = ("amount",),
                        out: str = "prev_timestamp",
@@ -77,10 +97,7 @@ def previous_timestamp(ticks: DataFrame, time_col: str = "datetime",
     timed = ticks.where(t.isNotNull()).withColumn(_BIN, time_bin(t, bin_micros))
     in_bin = Window.partitionBy(_BIN).orderBy(t.asc(), *_tie_order(order_cols))
     lagged = timed.withColumn("_prev_in_bin", F.lag(t).over(in_bin))
-    # One row per non-empty bin; the global ordering touches only this summary.
-    carry = (timed.groupBy(_BIN).agg(F.max(t).alias("_bin_last"))
-             .withColumn("_carry", F.lag("_bin_last").over(Window.orderBy(_BIN)))
-             .select(_BIN, "_carry"))
+    carry = bin_carry(timed.groupBy(_BIN).agg(F.max(t).alias("_bin_last")))
     columns = ticks.columns
     with_prev = (lagged.join(carry, _BIN, "left")
                  .select(*columns, F.coalesce("_prev_in_bin", "_carry").alias(out)))

@@ -22,7 +22,7 @@ def test_pricing_has_no_nested_loop_or_cartesian_join(spark, small_dir):
 
 def test_no_window_runs_over_the_whole_tick_series(spark, small_dir):
     plan = _plan(jobs.price_intervals(spark, small_dir))
-    # The only single-partition exchange orders the one-row-per-bin summary.
+    # The only single-partition exchange orders one row per group of 4,096 bins.
     assert plan.count("SinglePartition") <= 1
 
 

@@ -159,3 +159,25 @@ def test_binned_lag_equals_sorted_lag(spark, ticks, bin_seconds):
 
     got = sorted(repr((r[0], norm(r[1]), norm(r[2]))) for r in df.collect())
     assert got == sorted(repr(t) for t in _brute_prev(tk))
+
+
+@settings(max_examples=10, deadline=None)
+@given(tick_lists, st.sampled_from([1, 2, 3]))
+def test_binned_lag_across_bin_groups(spark, ticks, group):
+    """The carry between groups of bins gives the same lag as one sorted pass."""
+    from ledgerkit.operators import intervals
+
+    tk = [(a, None if m is None else at(0, m)) for a, m in ticks]
+    saved = intervals.BINS_PER_GROUP
+    intervals.BINS_PER_GROUP = group
+    try:
+        df = previous_timestamp(spark.createDataFrame(tk, TICK_SCHEMA), bin_micros=60_000_000)
+        rows = df.collect()
+    finally:
+        intervals.BINS_PER_GROUP = saved
+
+    def norm(v):
+        return None if v is None else v.replace(tzinfo=timezone.utc) if v.tzinfo is None else v
+
+    got = sorted(repr((r[0], norm(r[1]), norm(r[2]))) for r in rows)
+    assert got == sorted(repr(t) for t in _brute_prev(tk))
