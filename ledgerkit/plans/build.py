@@ -73,7 +73,7 @@ def refresh_silver_customers(spark: SparkSession, layout: Layout, customers: Dat
 
 
 def insert_new_keys(spark: SparkSession, name: str, source: DataFrame, keys: list[str],
-                    before_write=None, after_write=None) -> int:
+                    before_write=None, after_write=None, atomic: bool = True) -> int:
     """Insert-only merge into table ``name``: append source rows whose key is new.
 
     The new rows are counted before anything is written and frozen in the
@@ -83,6 +83,11 @@ def insert_new_keys(spark: SparkSession, name: str, source: DataFrame, keys: lis
     ``before_write`` is called once the new rows are frozen and counted, and
     ``after_write`` is passed to :func:`commit_new_state`; either may raise to
     stop the run there.  Returns the number of rows added.
+
+    The all-or-nothing commit rewrites the table, so its cost grows with the
+    table.  With ``atomic=False`` only the new rows are written, appended with
+    Spark's file commit protocol; a job stopped during that commit can leave
+    part of the batch, which a rerun does not repeat (those keys are present).
     """
     ensure_checkpoint_dir(spark)
     target = spark.table(name)
@@ -90,8 +95,10 @@ def insert_new_keys(spark: SparkSession, name: str, source: DataFrame, keys: lis
     n = fresh.count()
     if before_write is not None:
         before_write()
-    if n:
+    if n and atomic:
         commit_new_state(spark, name, target.unionByName(fresh), after_write)
+    elif n:
+        fresh.write.insertInto(name)
     return n
 
 

@@ -116,3 +116,12 @@ def test_quarantine_passes_the_other_rows_on_unchanged(spark, small_dir):
     assert passing.columns == i.trades.columns
     assert passing.count() + spark.table(name).count() == i.trades.count()
     assert passing.where(F.col("transaction_type").isin("compra", "venda") == F.lit(False)).count() == 0
+
+
+def test_insert_only_append_without_rewrite(spark):
+    layout = Layout.scratch(spark, "test_append_new")
+    name = layout.silver_prices
+    create_table_as(spark.createDataFrame(TARGET, SCHEMA), name)
+    source = spark.createDataFrame(SOURCE, SCHEMA)
+    assert build.insert_new_keys(spark, name, source, ["k"], atomic=False) == 3
+    assert _rows(spark.table(name)) == sorted(TARGET + [(6, "f"), (6, "g"), (None, "n")], key=repr)
