@@ -60,7 +60,7 @@ def test_preview_is_a_sub_multiset_of_trades(spark, odd_dir):
     assert all(everything[row] >= k for row, k in sample.items())
 
 
-def _reference_rows(content: str) -> list[str | None]:
+def _expected_ids(content: str) -> list[str | None]:
     """Customer ids a multi-line JSON reader yields for one document, worked out in plain Python."""
     text = content[1:] if content.startswith("\ufeff") else content
     try:
@@ -81,7 +81,7 @@ def test_customer_documents_round_trip(spark, odd_dir, tmp_path):
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "w", encoding="utf-8", newline="") as fh:
             fh.write(d["content"])
-    expected = Counter(cid for d in docs for cid in _reference_rows(d["content"]))
+    expected = Counter(cid for d in docs for cid in _expected_ids(d["content"]))
     got = Counter(r[0] for r in files.scan_json(spark, str(tmp_path)).select("customer_id").collect())
     assert got == expected
 
