@@ -107,3 +107,33 @@ def test_table_changes_keep_every_row_once(spark):
     got = spark.table(layout.bronze_transactions).groupBy("transaction_id").count()
     assert sorted(tuple(r) for r in got.collect()) == [("a", 2), ("b", 1)]
     assert spark.table(layout.bronze_transactions).where(F.col("transaction_id") == "b").count() == 1
+
+
+def test_valuation_batch_stopped_midway_is_replayed_once(spark, monkeypatch):
+    """A batch that fails after recording its state is replayed on restart without doubling rows."""
+    trades_root, ticks_root = new_work_folder(spark, "trades"), new_work_folder(spark, "ticks")
+    out, state, ck = new_work_folder(spark, "out"), new_work_folder(spark, "state"), new_work_folder(spark, "ck")
+    tick_schema = "amount float, base string, currency string, datetime timestamp"
+    h = timedelta(hours=1)
+    trades = [("t1", "c1", "venda", 1.0, None, T0 + 0.5 * h, T0 + h), ("t1", "c1", "venda", 1.0, None, T0 + 0.5 * h,
+                                                                         T0 + h)]
+    ticks = [(100.0, "BTC", "USD", T0), (200.0, "BTC", "USD", T0 + h)]
+    _trades(spark, trades).write.parquet(f"{trades_root}/b0")
+    spark.createDataFrame(ticks, tick_schema).write.parquet(f"{ticks_root}/b0")
+
+    real = valuation.gold_transactions
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("stopped after the state was recorded")
+
+    monkeypatch.setattr(valuation, "gold_transactions", stopped)
+    try:
+        streams.run_until_caught_up(valuation.stream_trade_valuation(
+            spark, trades_root, ticks_root, tick_schema, out, state, ck))
+    except Exception:
+        pass
+    monkeypatch.setattr(valuation, "gold_transactions", real)
+    streams.run_until_caught_up(valuation.stream_trade_valuation(
+        spark, trades_root, ticks_root, tick_schema, out, state, ck))
+    got = sorted(tuple(r) for r in valuation.read_valued(spark, out).collect())
+    assert [r[0] for r in got] == ["t1", "t1"] and {r[4] for r in got} == {200.0}
