@@ -29,6 +29,7 @@ def _inputs(spark: SparkSession, folder: str) -> Inputs:
 
 
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Create silver customers: named, not excluded, balances renamed; fails if the table exists."""
     i = _inputs(spark, folder)
     layout = Layout.scratch(spark, "silver_customers")
     create_table_as(ledger.silver_customers(i.account_holders, i.blocked_names), layout.silver_customers)
@@ -36,6 +37,7 @@ def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Create silver transactions: trades strictly inside the default window, without the source's USD value."""
     i = _inputs(spark, folder)
     layout = Layout.scratch(spark, "silver_transactions")
     create_table_as(ledger.silver_transactions(i.trades, SILVER_AFTER, SILVER_BEFORE), layout.silver_transactions)
@@ -43,6 +45,7 @@ def silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the silver price series: amount and time of every tick."""
     i = _inputs(spark, folder)
     layout = Layout.scratch(spark, "silver_prices")
     create_table_as(ledger.silver_prices(i.price_ticks), layout.silver_prices)
@@ -61,20 +64,24 @@ def _gold_transactions(spark: SparkSession, folder: str, closed: str) -> DataFra
 
 
 def gold_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Build silver trades and prices, then value each trade at the tick ranges closed at both ends."""
     return _gold_transactions(spark, folder, "both")
 
 
 def gold_transactions_right_closed(spark: SparkSession, folder: str) -> DataFrame:
+    """As gold_transactions, with right-closed ranges: each trade priced once."""
     return _gold_transactions(spark, folder, "right")
 
 
 def ledger_first_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the first build from bronze to gold in order; returns gold customers."""
     i = _inputs(spark, folder)
     layout = Layout.scratch(spark, "ledger_first_build")
     return build.ledger_first_build(spark, layout, i.account_holders, i.blocked_names, i.trades, i.price_ticks)
 
 
 def gold_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Closing BTC and USD balances and trade count per distinct silver customer row."""
     return ledger_first_build(spark, folder)
 
 
@@ -83,12 +90,14 @@ def _valued_trades(i: Inputs) -> DataFrame:
 
 
 def net_usd_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Net signed USD value of each customer's priced trades, and the priced row count."""
     valued = _valued_trades(_inputs(spark, folder))
     return valued.groupBy("customer_id").agg(F.sum("transaction_value_in_usd").alias("net_usd"),
                                              F.count(F.lit(1)).alias("priced_rows"))
 
 
 def trade_count_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Priced trades per silver customer id, zero for customers without trades."""
     i = _inputs(spark, folder)
     customers = (ledger.silver_customers(i.account_holders, i.blocked_names)
                  .select("customer_id").where(F.col("customer_id").isNotNull()).distinct())
@@ -99,6 +108,7 @@ def trade_count_by_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def negative_balance_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold customers whose closing BTC or USD balance is negative."""
     i = _inputs(spark, folder)
     balances = ledger.gold_customers(ledger.silver_customers(i.account_holders, i.blocked_names), _valued_trades(i))
     neg_btc = F.coalesce(F.col("btc_balance_final") < 0, F.lit(False))
@@ -134,86 +144,107 @@ def write_by_day(valued: DataFrame, out: str, files_per_day: int = 4) -> None:
 
 
 def customer_daily_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """BTC bought, sold and net per customer and UTC day."""
     return reports.customer_daily_flow(_inputs(spark, folder).trades)
 
 
 def daily_trade_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rows, BTC bought and sold, USD turnover, VWAP and distinct customers."""
     return reports.daily_trade_volume(_inputs(spark, folder).trades)
 
 
 def hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade rows and their share per UTC hour of day."""
     return reports.hourly_activity(_inputs(spark, folder).trades)
 
 
 def top_customers_by_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customers with the greatest BTC volume of buys and sells."""
     return reports.top_customers_by_volume(_inputs(spark, folder).trades)
 
 
 def price_ohlc_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly open, high, low and close of the BTC/USD quotes."""
     return reports.price_ohlc_hourly(_inputs(spark, folder).price_ticks)
 
 
 def position_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's net BTC from trades up to 2026-03-15."""
     return reports.position_as_of(_inputs(spark, folder).trades)
 
 
 def net_btc_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Net BTC moved per customer id and its row count."""
     return reports.net_btc_by_customer(_inputs(spark, folder).trades)
 
 
 def running_btc_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's running net BTC after every trade."""
     return reports.running_btc_position(_inputs(spark, folder).trades)
 
 
 def customer_trade_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers holding at least 1% of all trade rows."""
     return reports.customer_trade_share(_inputs(spark, folder).trades)
 
 
 def approx_heavy_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers that dominate trade rows, for planning around key skew."""
     return reports.approx_heavy_customers(_inputs(spark, folder).trades)
 
 
 def approx_active_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct trading customers per day."""
     return reports.approx_active_customers_daily(_inputs(spark, folder).trades)
 
 
 def approx_trade_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of trade size for buys and sells."""
     return reports.approx_trade_size_quantiles(_inputs(spark, folder).trades)
 
 
 def latest_trade_version(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per transaction id: the version stored last."""
     return reports.latest_trade_version(_inputs(spark, folder).trades)
 
 
 def trade_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How late trades reach the source, per trade day."""
     return reports.trade_arrival_lag(_inputs(spark, folder).trades)
 
 
 def duplicate_trade_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction ids stored more than once, with copies and versions."""
     return reports.duplicate_trade_ids(_inputs(spark, folder).trades)
 
 
 def unknown_type_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade types other than the exact buy and sell labels, summarised."""
     return reports.unknown_type_trades(_inputs(spark, folder).trades)
 
 
 def trade_high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
+    """Greatest trade time and storage time loaded so far."""
     return reports.trade_high_water_mark(_inputs(spark, folder).trades)
 
 
 def late_trade_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades a daily time-cursor load never picks up."""
     return reports.late_trade_loss_report(_inputs(spark, folder).trades)
 
 
 def price_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tick with the time of the tick before it."""
     return reports.price_intervals(_inputs(spark, folder).price_ticks)
 
 
 def tick_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Instants that carry more than one tick."""
     return reports.tick_duplicates(_inputs(spark, folder).price_ticks)
 
 
 def price_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches over an hour without a tick, with the trades inside them."""
     i = _inputs(spark, folder)
     return reports.price_gaps(i.price_ticks, i.trades)
 
@@ -233,34 +264,41 @@ def bronze_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades whose customer is missing or unknown."""
     i = _inputs(spark, folder)
     return quality.orphan_trades(i.trades, i.account_holders)
 
 
 def wallet_owner_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Wallets whose owner is missing or unknown."""
     i = _inputs(spark, folder)
     return quality.wallet_owner_check(i.wallets, i.account_holders)
 
 
 def blocked_customer_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades of customers whose name is on the exclusion list."""
     i = _inputs(spark, folder)
     return quality.blocked_customer_trades(i.trades, i.account_holders, i.blocked_names)
 
 
 def customers_without_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver customers with no trade at all in the source."""
     i = _inputs(spark, folder)
     return quality.customers_without_trades(i.account_holders, i.blocked_names, i.trades)
 
 
 def shared_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail addresses used by more than one customer id."""
     return quality.shared_emails(_inputs(spark, folder).account_holders)
 
 
 def customer_balance_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Balance changes between consecutive customer snapshots."""
     return quality.customer_balance_changes(_inputs(spark, folder).account_holders)
 
 
 def customer_wallet_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Wallets per customer with first and last opening time."""
     return quality.customer_wallet_summary(_inputs(spark, folder).wallets)
 
 
@@ -281,26 +319,31 @@ def validate_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpriced_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades that no tick prices, with the reason."""
     i = _inputs(spark, folder)
     return quality.unpriced_trades(i.trades, i.price_ticks)
 
 
 def trade_tick_match_both(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trade paired with the tick ranges, closed at both ends, that hold it."""
     i = _inputs(spark, folder)
     return quality.trade_tick_matches(i.trades, i.price_ticks, "both")
 
 
 def trade_tick_match_right(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trade paired with the first tick at or after it."""
     i = _inputs(spark, folder)
     return quality.trade_tick_matches(i.trades, i.price_ticks, "right")
 
 
 def multi_priced_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades that both-ends-closed pricing matches to several ticks."""
     i = _inputs(spark, folder)
     return quality.multi_priced_trades(i.trades, i.price_ticks)
 
 
 def trade_value_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades whose recorded USD value strays over 5% from the matched tick's value."""
     i = _inputs(spark, folder)
     return quality.trade_value_reconciliation(i.trades, i.price_ticks)
 
@@ -322,6 +365,7 @@ def ingest_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quote_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed quote responses counted by the first reason they fail."""
     return quotes.quote_reject_summary(_inputs(spark, folder).quote_responses)
 
 
@@ -340,8 +384,10 @@ BRONZE_ROW_COUNTS_SQL = " UNION ALL ".join(
 
 
 def daily_closing_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Last BTC/USD quote of each UTC day."""
     return reports.daily_closing_price(_inputs(spark, folder).price_ticks)
 
 
 def customer_daily_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Net BTC per customer and day, and the cumulative position at the day's close."""
     return reports.customer_daily_position(_inputs(spark, folder).trades)
