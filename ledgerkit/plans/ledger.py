@@ -34,12 +34,15 @@ GOLD_CUSTOMER_COLUMNS = CUSTOMER_KEY + ["btc_balance_final", "total_transactions
 GOLD_COMPARED = ["customer_id", "transaction_type", "btc_amount", "transaction_date", "transaction_value_in_usd"]
 
 
-def silver_customers(bronze: DataFrame, excluded: DataFrame, name_col: str = "name") -> DataFrame:
+def silver_customers(bronze: DataFrame, excluded: DataFrame | list[str], name_col: str = "name") -> DataFrame:
     """Named customers whose name is not exactly on the exclusion list, balances renamed.
 
-    ``excluded`` holds the excluded names in ``name_col``; matching is exact
-    (case, spaces and Unicode count).  Repeated rows and NULL ids are kept.
+    ``excluded`` is a table holding the excluded names in ``name_col``, or a
+    list of names; matching is exact (case, spaces and Unicode count).
+    Repeated rows and NULL ids are kept.
     """
+    if not isinstance(excluded, DataFrame):
+        excluded = bronze.sparkSession.createDataFrame([(n,) for n in excluded], f"{name_col} string")
     names = excluded.select(F.col(name_col).alias("name")).where(F.col("name").isNotNull())
     return (bronze.where(F.col("name").isNotNull())
             .join(names, "name", "left_anti")

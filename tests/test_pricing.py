@@ -69,6 +69,7 @@ def test_closing_balances(spark):
         "customer_id string, name string, email string, btc_balance double, usd_balance double")
     excluded = spark.createDataFrame([("Blocked One",)], "name string")
     silver = silver_customers(customers, excluded)
+    assert sorted(r[0] for r in silver_customers(customers, ["Blocked One"]).collect()) == ["a", "b", "c"]
     trades = spark.createDataFrame(TRADES, TRADE_SCHEMA)
     ticks = spark.createDataFrame(TICKS, TICK_SCHEMA)
     for closed, expected in (("both", {"a": (11.5, 4, 800.0), "b": (8.75, 4, -200.0), "c": (1.0, 0, 50.0)}),
