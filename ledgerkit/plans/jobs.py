@@ -391,3 +391,9 @@ def daily_closing_price(spark: SparkSession, folder: str) -> DataFrame:
 def customer_daily_position(spark: SparkSession, folder: str) -> DataFrame:
     """Net BTC per customer and day, and the cumulative position at the day's close."""
     return reports.customer_daily_position(_inputs(spark, folder).trades)
+
+
+def trade_correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrected trades with the USD value of their first and latest stored versions."""
+    i = _inputs(spark, folder)
+    return reports.trade_correction_impact(i.trades, i.price_ticks)

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.money import side_amount, signed_btc
+from ledgerkit.functions.money import side_amount, signed_btc, signed_usd_value
 from ledgerkit.functions.timeutil import (
     MICROS_PER_HOUR, instant, micros, seconds_between, to_datetime, utc_date, utc_hour_of_day,
     utc_hour_start)
 from ledgerkit.labels import BUY, SELL
-from ledgerkit.operators.intervals import interval_join, previous_timestamp
+from ledgerkit.operators.intervals import interval_join, match_ticks, previous_timestamp
 
 # ---------------------------------------------------------------- daily flows
 
@@ -513,3 +513,65 @@ SELECT customer_id, trade_day, net_btc, trade_rows,
        SUM(net_btc) OVER (PARTITION BY customer_id ORDER BY trade_day) AS position_btc
 FROM d
 """
+
+
+# ---------------------------------------------------------------- corrections
+
+
+def trade_correction_impact(trades: DataFrame, ticks: DataFrame, buy: str = BUY) -> DataFrame:
+    """Trades corrected after they were first stored, with the USD value of the first and latest version.
+
+    A trade is corrected when its first and latest stored versions (least and
+    greatest ``inserted_at``) differ in customer, type, amount, source value or
+    time, NULLs equal.  Each version is valued at the first tick at or after its
+    time (right-closed ranges), signed and rounded as in gold transactions; an
+    unpriced version has a NULL value.  ``change_usd`` is latest minus first,
+    in cents.
+    """
+    fields = ["customer_id", "transaction_type", "btc_amount", "usd_value", "transaction_date"]
+    ends = (trades.groupBy("transaction_id")
+            .agg(F.min(F.struct("inserted_at", *fields)).alias("_first"),
+                 F.max(F.struct("inserted_at", *fields)).alias("_last"))
+            .where(~F.struct(*[F.col(f"_first.{c}") for c in fields])
+                   .eqNullSafe(F.struct(*[F.col(f"_last.{c}") for c in fields]))))
+    versions = ends.select("transaction_id", F.explode(F.array(
+        F.struct(F.lit("first").alias("which"), F.col("_first.*")),
+        F.struct(F.lit("last").alias("which"), F.col("_last.*")))).alias("_v")).select("transaction_id", "_v.*")
+    priced = (match_ticks(versions, ticks.select("amount", "datetime"), closed="right")
+              .select(F.col("p.transaction_id").alias("transaction_id"), F.col("p.which").alias("which"),
+                      signed_usd_value(F.col("p.transaction_type"), F.col("p.btc_amount"), F.col("i.amount"), buy)
+                      .alias("value")))
+    valued = versions.join(priced, ["transaction_id", "which"], "left")
+    out = valued.groupBy("transaction_id").agg(
+        F.max(F.when(F.col("which") == "first", F.col("inserted_at"))).alias("first_inserted_at"),
+        F.max(F.when(F.col("which") == "last", F.col("inserted_at"))).alias("last_inserted_at"),
+        F.max(F.when(F.col("which") == "first", F.col("value"))).alias("first_value_usd"),
+        F.max(F.when(F.col("which") == "last", F.col("value"))).alias("last_value_usd"))
+    return out.withColumn("change_usd", F.round(F.col("last_value_usd") - F.col("first_value_usd"), 2))
+
+
+TRADE_CORRECTION_IMPACT_SQL = """
+WITH r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY transaction_id ORDER BY inserted_at) AS rf,
+                  ROW_NUMBER() OVER (PARTITION BY transaction_id ORDER BY inserted_at DESC) AS rl FROM trades),
+c AS (SELECT f.transaction_id, f.inserted_at AS first_at, l.inserted_at AS last_at,
+             f.transaction_type AS ft, f.btc_amount AS fb, f.transaction_date AS fd,
+             l.transaction_type AS lt, l.btc_amount AS lb, l.transaction_date AS ld
+      FROM r f JOIN r l ON f.transaction_id = l.transaction_id AND f.rf = 1 AND l.rl = 1
+      WHERE (f.customer_id, f.transaction_type, f.btc_amount, f.usd_value, f.transaction_date)
+            IS DISTINCT FROM (l.customer_id, l.transaction_type, l.btc_amount, l.usd_value, l.transaction_date)),
+p AS (SELECT amount, datetime, LAG(datetime) OVER (ORDER BY datetime, amount ASC NULLS FIRST) AS prev
+      FROM price_ticks WHERE datetime IS NOT NULL),
+v AS (SELECT transaction_id, 'first' AS which, ft AS t, fb AS b, fd AS d FROM c
+      UNION ALL SELECT transaction_id, 'last', lt, lb, ld FROM c),
+m AS (SELECT v.transaction_id, v.which, v.t, v.b, p.amount FROM v JOIN p ON v.d > p.prev AND v.d <= p.datetime
+      UNION ALL
+      SELECT v.transaction_id, v.which, v.t, v.b, p.amount FROM v JOIN p ON p.prev IS NULL AND v.d = p.datetime),
+val AS (SELECT transaction_id, which,
+               CAST(round(CAST(CAST(CASE WHEN t = 'compra' THEN -(b * amount) ELSE b * amount END AS VARCHAR)
+                               AS DECIMAL(38, 18)), 2) AS DOUBLE) AS value
+        FROM m)
+SELECT c.transaction_id, c.first_at AS first_inserted_at, c.last_at AS last_inserted_at,
+       vf.value AS first_value_usd, vl.value AS last_value_usd, round(vl.value - vf.value, 2) AS change_usd
+FROM c LEFT JOIN val vf ON vf.transaction_id = c.transaction_id AND vf.which = 'first'
+       LEFT JOIN val vl ON vl.transaction_id = c.transaction_id AND vl.which = 'last'
+"""
