@@ -61,3 +61,13 @@ def test_scale_settings_size_partitions_from_input(spark, small_dir):
     assert hundred_tb["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert int(scale_settings(1, cores=8)["spark.sql.shuffle.partitions"]) == 16
     assert folder_bytes(spark, small_dir) > 0
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, capsys):
+    from ledgerkit.__main__ import available_jobs, main
+
+    assert "ledger_first_build" in available_jobs() and "write_by_day" not in available_jobs()
+    assert main(["--list"]) == 0 and "gold_transactions" in capsys.readouterr().out
+    out = str(tmp_path / "closing")
+    assert main(["daily_closing_price", small_dir, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == jobs.daily_closing_price(spark, small_dir).count()
