@@ -397,3 +397,10 @@ def trade_correction_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Corrected trades with the USD value of their first and latest stored versions."""
     i = _inputs(spark, folder)
     return reports.trade_correction_impact(i.trades, i.price_ticks)
+
+
+def customer_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily statement lines per customer: movements and closing balances from the latest snapshot."""
+    i = _inputs(spark, folder)
+    valued = ledger.gold_transactions(i.trades, ledger.silver_prices(i.price_ticks), closed="right")
+    return reports.customer_statement(build.latest_rows(i.account_holders, "customer_id", "last_update"), valued)

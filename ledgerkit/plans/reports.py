@@ -575,3 +575,55 @@ SELECT c.transaction_id, c.first_at AS first_inserted_at, c.last_at AS last_inse
 FROM c LEFT JOIN val vf ON vf.transaction_id = c.transaction_id AND vf.which = 'first'
        LEFT JOIN val vl ON vl.transaction_id = c.transaction_id AND vl.which = 'last'
 """
+
+
+def customer_statement(customers: DataFrame, valued: DataFrame, buy: str = BUY, sell: str = SELL) -> DataFrame:
+    """Daily statement lines: movements of each statement day and the balances at its close.
+
+    ``customers`` holds one opening row per customer (``btc_balance``,
+    ``usd_balance``); ``valued`` holds priced trades.  For each customer and
+    UTC day with priced trades: BTC moved (buys add, sells subtract), USD moved
+    (the signed trade values), trade rows, and the closing balances, i.e. the
+    opening balance plus every movement up to and including that day.  Trades
+    are reduced to one row per (customer, day) before the running sums, so the
+    windows span days, not trades.
+    """
+    step = F.coalesce(signed_btc(buy=buy, sell=sell), F.lit(0.0))
+    daily = (valued.where(F.col("customer_id").isNotNull())
+             .groupBy("customer_id", utc_date("transaction_date").alias("statement_day"))
+             .agg(F.sum(step).alias("btc_moved"),
+                  F.coalesce(F.sum("transaction_value_in_usd"), F.lit(0.0)).alias("usd_moved"),
+                  F.count(F.lit(1)).alias("trade_rows")))
+    upto = Window.partitionBy("customer_id").orderBy("statement_day").rowsBetween(Window.unboundedPreceding, 0)
+    opening = customers.select("customer_id", F.col("btc_balance").alias("_btc0"), F.col("usd_balance").alias("_usd0"))
+    return (daily.join(opening, "customer_id")
+            .select("customer_id", "statement_day", "btc_moved", "usd_moved", "trade_rows",
+                    (F.col("_btc0") + F.sum("btc_moved").over(upto)).alias("btc_balance"),
+                    (F.col("_usd0") + F.sum("usd_moved").over(upto)).alias("usd_balance")))
+
+
+CUSTOMER_STATEMENT_SQL = """
+WITH o AS (SELECT DISTINCT * FROM account_holders a
+           WHERE customer_id IS NOT NULL AND last_update IS NOT NULL
+             AND last_update = (SELECT MAX(last_update) FROM account_holders b WHERE b.customer_id = a.customer_id)),
+p AS (SELECT amount, datetime, LAG(datetime) OVER (ORDER BY datetime, amount ASC NULLS FIRST) AS prev
+      FROM price_ticks WHERE datetime IS NOT NULL),
+m AS (SELECT t.*, p.amount FROM trades t JOIN p ON t.transaction_date > p.prev AND t.transaction_date <= p.datetime
+      UNION ALL
+      SELECT t.*, p.amount FROM trades t JOIN p ON p.prev IS NULL AND t.transaction_date = p.datetime),
+v AS (SELECT customer_id, CAST(timezone('UTC', transaction_date) AS DATE) AS statement_day,
+             CASE WHEN transaction_type = 'compra' THEN COALESCE(btc_amount, 0)
+                  WHEN transaction_type = 'venda' THEN -COALESCE(btc_amount, 0) ELSE 0 END AS btc,
+             CAST(round(CAST(CAST(CASE WHEN transaction_type = 'compra' THEN -(btc_amount * amount)
+                                       ELSE btc_amount * amount END AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE)
+               AS usd
+      FROM m WHERE customer_id IS NOT NULL),
+d AS (SELECT customer_id, statement_day, SUM(btc) AS btc_moved, COALESCE(SUM(usd), 0) AS usd_moved,
+             COUNT(*) AS trade_rows
+      FROM v GROUP BY 1, 2)
+SELECT d.customer_id, d.statement_day, d.btc_moved, d.usd_moved, d.trade_rows,
+       o.btc_balance + SUM(d.btc_moved) OVER w AS btc_balance,
+       o.usd_balance + SUM(d.usd_moved) OVER w AS usd_balance
+FROM d JOIN o ON d.customer_id = o.customer_id
+WINDOW w AS (PARTITION BY d.customer_id ORDER BY d.statement_day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

@@ -62,6 +62,7 @@ CASES = {
     "daily_closing_price": (jobs.daily_closing_price, reports.DAILY_CLOSING_PRICE_SQL),
     "customer_daily_position": (jobs.customer_daily_position, reports.CUSTOMER_DAILY_POSITION_SQL),
     "trade_correction_impact": (jobs.trade_correction_impact, reports.TRADE_CORRECTION_IMPACT_SQL),
+    "customer_statement": (jobs.customer_statement, reports.CUSTOMER_STATEMENT_SQL),
 }
 
 
