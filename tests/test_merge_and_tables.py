@@ -125,3 +125,21 @@ def test_insert_only_append_without_rewrite(spark):
     source = spark.createDataFrame(SOURCE, SCHEMA)
     assert build.insert_new_keys(spark, name, source, ["k"], atomic=False) == 3
     assert _rows(spark.table(name)) == sorted(TARGET + [(6, "f"), (6, "g"), (None, "n")], key=repr)
+
+
+def test_day_partitioned_export_replaces_on_rerun(spark, small_dir):
+    import os
+
+    from ledgerkit.plans import jobs, ledger
+    from ledgerkit.sources.inputs import Inputs
+    from ledgerkit.sources.tables import new_work_folder
+
+    i = Inputs(spark, small_dir)
+    valued = ledger.gold_transactions(ledger.silver_transactions(i.trades), ledger.silver_prices(i.price_ticks))
+    out = new_work_folder(spark, "test_export")
+    jobs.write_by_day(valued, out)
+    jobs.write_by_day(valued, out)
+    back = spark.read.parquet(out)
+    assert back.count() == valued.count()
+    days = {d for d in os.listdir(out.removeprefix("file:")) if d.startswith("trade_day=")}
+    assert len(days) == back.select("trade_day").distinct().count()
