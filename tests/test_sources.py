@@ -146,3 +146,15 @@ def test_incremental_load_uses_a_strict_mark(spark):
     create_table_as(src.where(F.col("transaction_id") == "b"), layout.table("bronze", "marked"))
     assert load_incremental(spark, src, layout.table("bronze", "marked"), "transaction_date") == 1
     assert load_incremental(spark, src, layout.table("bronze", "marked"), "transaction_date") == 0
+
+
+def test_jdbc_query_is_evaluated_by_the_database(spark):
+    db = new_work_folder(spark, "test_derby_query").removeprefix("file:")
+    url = f"jdbc:derby:{db};create=true"
+    src = spark.range(50).select(F.col("id").cast("string").alias("transaction_id"),
+                                 (F.col("id") * 0.5).alias("btc_amount"))
+    jdbc.write_jdbc(src, url, "trades", batch_size=1000, num_partitions=2)
+    got = jdbc.scan_jdbc_query(spark, url, 'SELECT "transaction_id", "btc_amount" FROM trades WHERE "btc_amount" > 20')
+    assert sorted(r[0] for r in got.collect()) == [str(i) for i in sorted(range(41, 50), key=str)]
+    whole = jdbc.scan_jdbc(spark, url, "trades")
+    assert whole.count() == 50 and whole.rdd.getNumPartitions() == 1
