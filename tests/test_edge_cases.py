@@ -11,6 +11,7 @@ from ledgerkit.plans import build
 from ledgerkit.plans.ledger import gold_customers, silver_transactions
 from ledgerkit.sources.tables import Layout, commit_new_state, create_table_as, insert_overwrite
 
+# All rows below are made up for the tests.
 CUT = datetime(2026, 4, 1, tzinfo=timezone.utc)
 S = timedelta(seconds=1)
 TRADES = "transaction_id string, customer_id string, transaction_type string, btc_amount double, " \

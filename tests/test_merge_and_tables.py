@@ -9,6 +9,7 @@ from ledgerkit.operators.merge import MergeConflictError, merge_if_changed, merg
 from ledgerkit.plans import build
 from ledgerkit.sources.tables import Layout, commit_new_state, create_table_as, insert_overwrite
 
+# Keyed rows made up for the tests.
 SCHEMA = "k int, v string"
 TARGET = [(1, "a"), (2, "b"), (3, None), (4, "d"), (5, "e"), (None, "m")]
 SOURCE = [(1, "a"), (2, "B"), (3, "c"), (4, None), (6, "f"), (6, "g"), (None, "n")]

@@ -19,7 +19,7 @@ def at(h, m=0, s=0):
 
 TICKS = [(100.0, at(10)), (200.0, at(11)), (400.0, at(12))]
 
-# Trades of the worked example: before the first tick, on the first, between,
+# Made-up trades for the test, one per case: before the first tick, on the first, between,
 # on an inner tick, an unknown type, on the last, after the last, an excluded
 # customer, and a NULL amount.
 TRADES = [

@@ -13,6 +13,7 @@ from ledgerkit.sources.tables import Layout, new_work_folder
 from ledgerkit.streaming import ingest as streams
 from ledgerkit.streaming import positions, valuation
 
+# Trades and ticks below are made up for the tests.
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
 
