@@ -11,8 +11,10 @@ tagged and unioned).  Each micro-batch:
    the previous tick instant to its own (and up to the next instant when it is
    the new first tick).  A late, backfilled tick thus reopens exactly the days
    whose prices it changes;
-3. reprices every stored trade of those days against all stored ticks with the
-   right-closed pricing of :func:`ledgerkit.plans.ledger.gold_transactions`;
+3. reprices every stored trade of those days with the right-closed pricing of
+   :func:`ledgerkit.plans.ledger.gold_transactions`, against the stored ticks
+   from the last instant before those days to the first instant after them
+   (:func:`tick_window`), which give the same prices as the whole series;
 4. replaces those days in the priced output, which is partitioned by trade day
    and overwritten per partition.
 
@@ -23,6 +25,8 @@ once written is only ever replaced, never emptied.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,20 +55,53 @@ def _tagged(df: DataFrame, kind: str) -> DataFrame:
     return df.select(F.lit(kind).alias("_kind"), *[cols[c].cast(trade_types[c]).alias(c) for c in cols])
 
 
+def tick_window(ticks: DataFrame, start, end) -> DataFrame:
+    """Ticks that can price a trade at or after ``start`` and before ``end``.
+
+    From the last instant before ``start`` (whose range ends there) to the
+    first instant at or after ``end``; NULL bounds leave that side open.  A
+    trade in ``[start, end)`` gets the same tick and range from this window as
+    from the whole series.  The two bounds are single-row aggregates.
+    """
+    timed = ticks.where(F.col("datetime").isNotNull())
+    window = timed
+    if start is not None:
+        before = timed.where(F.col("datetime") < F.lit(start)).agg(F.max("datetime")).first()[0]
+        if before is not None:
+            window = window.where(F.col("datetime") >= F.lit(before))
+    if end is not None:
+        after = timed.where(F.col("datetime") >= F.lit(end)).agg(F.min("datetime")).first()[0]
+        if after is not None:
+            window = window.where(F.col("datetime") <= F.lit(after))
+    return window
+
+
 def affected_days(all_ticks: DataFrame, new_batch: int, new_trade_days: DataFrame) -> DataFrame:
-    """Trade days whose pricing the ticks of batch ``new_batch`` (and the new trades) can change."""
+    """Trade days whose pricing the ticks of batch ``new_batch`` (and the new trades) can change.
+
+    A new tick reprices the range from the previous instant to its own; a new
+    first tick also the range up to the next instant.  Only ticks from the
+    last instant before the earliest new tick onwards are read.
+    """
     timed = all_ticks.where(F.col("datetime").isNotNull())
-    ranged = previous_timestamp(timed.select("amount", "datetime", "batch"), keep_untimed=False)
-    new = ranged.where(F.col("batch") == new_batch)
-    lo = F.coalesce(F.col("prev_timestamp"), F.col("datetime"))
-    spans = new.select(lo.alias("lo"), F.col("datetime").alias("hi"))
-    # A new first tick also changes the range of the tick after it: up to the second instant.
-    first_instant = timed.select(F.min("datetime")).scalar()
-    second_instant = timed.where(F.col("datetime") > first_instant).select(F.min("datetime")).scalar()
-    first_spans = (new.where(F.col("prev_timestamp").isNull())
-                   .select(F.col("datetime").alias("lo"), F.coalesce(second_instant, F.col("datetime")).alias("hi")))
-    days = (spans.unionByName(first_spans)
-            .select(F.explode(F.sequence(utc_date("lo"), utc_date("hi"))).alias("trade_day")))
+    lo_new, hi_new = (timed.where(F.col("batch") == new_batch)
+                      .agg(F.min("datetime"), F.max("datetime")).first())
+    if lo_new is None:
+        return new_trade_days.distinct()
+    before = timed.where(F.col("datetime") < F.lit(lo_new)).agg(F.max("datetime")).first()[0]
+    near = timed.where(F.col("datetime") <= F.lit(hi_new))
+    if before is not None:
+        near = near.where(F.col("datetime") >= F.lit(before))
+    new = (previous_timestamp(near.select("amount", "datetime", "batch"), keep_untimed=False)
+           .where(F.col("batch") == new_batch))
+    spans = new.select(F.coalesce(F.col("prev_timestamp"), F.col("datetime")).alias("lo"),
+                       F.col("datetime").alias("hi"))
+    if before is None:
+        # The earliest new tick may now be the first tick: it also changes the next tick's range.
+        nxt = timed.where(F.col("datetime") > F.lit(lo_new)).agg(F.min("datetime")).first()[0]
+        first = all_ticks.sparkSession.createDataFrame([(lo_new, nxt or lo_new)], "lo timestamp, hi timestamp")
+        spans = spans.unionByName(first)
+    days = spans.select(F.explode(F.sequence(utc_date("lo"), utc_date("hi"))).alias("trade_day"))
     return days.unionByName(new_trade_days).distinct()
 
 
@@ -87,8 +124,14 @@ def stream_trade_valuation(spark: SparkSession, trades_path: str, ticks_path: st
         all_ticks = s.read.schema(_TICK_STATE).parquet(f"{state}/ticks")
         all_trades = s.read.schema(_TRADE_STATE).parquet(f"{state}/trades")
         days = affected_days(all_ticks, batch_id, new_trades.select("trade_day").distinct())
+        first_day, last_day = days.agg(F.min("trade_day"), F.max("trade_day")).first()
+        if first_day is None:
+            return
         touched = all_trades.join(days, "trade_day", "left_semi").select(*TRADE_COLUMNS)
-        priced = (gold_transactions(touched, all_ticks.select(*TICK_COLUMNS), closed="right", buy=buy)
+        start = datetime(first_day.year, first_day.month, first_day.day, tzinfo=timezone.utc)
+        end = datetime(last_day.year, last_day.month, last_day.day, tzinfo=timezone.utc) + timedelta(days=1)
+        ticks = tick_window(all_ticks, start, end).select(*TICK_COLUMNS)
+        priced = (gold_transactions(touched, ticks, closed="right", buy=buy)
                   .withColumn("trade_day", utc_date("transaction_date")))
         (priced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("trade_day").parquet(output))
