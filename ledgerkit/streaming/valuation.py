@@ -39,7 +39,8 @@ from ledgerkit.streaming.ingest import TRADE_SCHEMA, read_parquet_stream
 
 TICK_COLUMNS = ["amount", "datetime"]
 TRADE_COLUMNS = ["transaction_id", "customer_id", "transaction_type", "btc_amount", "transaction_date"]
-_TICK_STATE = "amount float, datetime timestamp, batch long"
+_TICK_STATE = "amount float, datetime timestamp, tick_day date, batch long"
+_DAY_STATE = "tick_day date, day_first timestamp, day_last timestamp, batch long"
 _TRADE_STATE = ("transaction_id string, customer_id string, transaction_type string, btc_amount double, "
                 "transaction_date timestamp, trade_day date, batch long")
 
@@ -55,51 +56,104 @@ def _tagged(df: DataFrame, kind: str) -> DataFrame:
     return df.select(F.lit(kind).alias("_kind"), *[cols[c].cast(trade_types[c]).alias(c) for c in cols])
 
 
-def tick_window(ticks: DataFrame, start, end) -> DataFrame:
+class TickStore:
+    """Recorded ticks, stored by UTC tick day, with a per-day summary of first and last instants.
+
+    ``ticks`` is partitioned by ``tick_day`` and ``batch``; ``days`` holds one
+    row per tick day and batch with that day's first and last tick instants.
+    Finding the tick nearest an instant reads that instant's day and, when the
+    day has none on the wanted side, the summary (one row per day and batch)
+    instead of the time column of every recorded tick.  Filters on a time range
+    name the matching ``tick_day`` range too, so only those day folders are read.
+    """
+
+    def __init__(self, ticks: DataFrame, days: DataFrame):
+        self.ticks = ticks
+        self.days = days
+
+    @staticmethod
+    def record(new_ticks: DataFrame, folder: str) -> None:
+        """Write one batch's timed ticks and their day summary; a replayed batch overwrites its own partitions."""
+        timed = new_ticks.where(F.col("datetime").isNotNull()).withColumn("tick_day", utc_date("datetime"))
+        (timed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("tick_day", "batch").parquet(f"{folder}/ticks"))
+        (timed.groupBy("tick_day", "batch")
+         .agg(F.min("datetime").alias("day_first"), F.max("datetime").alias("day_last"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(f"{folder}/tick_days"))
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "TickStore":
+        return cls(spark.read.schema(_TICK_STATE).parquet(f"{folder}/ticks"),
+                   spark.read.schema(_DAY_STATE).parquet(f"{folder}/tick_days"))
+
+    def last_before(self, t):
+        """Latest tick instant strictly before ``t``, or None.
+
+        Ticks of ``t``'s own day before ``t`` are later than every earlier
+        day's last tick, so one maximum over both gives the answer in one job.
+        """
+        day = utc_date(F.lit(t))
+        inside = self.ticks.where((F.col("tick_day") == day) & (F.col("datetime") < F.lit(t))).select("datetime")
+        earlier = self.days.where(F.col("tick_day") < day).select(F.col("day_last").alias("datetime"))
+        return inside.unionByName(earlier).agg(F.max("datetime")).first()[0]
+
+    def first_after(self, t, inclusive: bool = False):
+        """Earliest tick instant after ``t`` (at or after it when ``inclusive``), or None."""
+        day = utc_date(F.lit(t))
+        later = F.col("datetime") >= F.lit(t) if inclusive else F.col("datetime") > F.lit(t)
+        inside = self.ticks.where((F.col("tick_day") == day) & later).select("datetime")
+        after = self.days.where(F.col("tick_day") > day).select(F.col("day_first").alias("datetime"))
+        return inside.unionByName(after).agg(F.min("datetime")).first()[0]
+
+    def between(self, lo=None, hi=None) -> DataFrame:
+        """Ticks with ``lo <= datetime <= hi``; a None bound leaves that side open."""
+        out = self.ticks
+        if lo is not None:
+            out = out.where((F.col("tick_day") >= utc_date(F.lit(lo))) & (F.col("datetime") >= F.lit(lo)))
+        if hi is not None:
+            out = out.where((F.col("tick_day") <= utc_date(F.lit(hi))) & (F.col("datetime") <= F.lit(hi)))
+        return out
+
+    def batch_span(self, batch: int):
+        """First and last instants of the ticks recorded by ``batch`` (None, None when it had none)."""
+        return tuple(self.days.where(F.col("batch") == batch)
+                     .agg(F.min("day_first"), F.max("day_last")).first())
+
+
+def tick_window(store: TickStore, start, end) -> DataFrame:
     """Ticks that can price a trade at or after ``start`` and before ``end``.
 
     From the last instant before ``start`` (whose range ends there) to the
     first instant at or after ``end``; NULL bounds leave that side open.  A
     trade in ``[start, end)`` gets the same tick and range from this window as
-    from the whole series.  The two bounds are single-row aggregates.
+    from the whole series.
     """
-    timed = ticks.where(F.col("datetime").isNotNull())
-    window = timed
-    if start is not None:
-        before = timed.where(F.col("datetime") < F.lit(start)).agg(F.max("datetime")).first()[0]
-        if before is not None:
-            window = window.where(F.col("datetime") >= F.lit(before))
-    if end is not None:
-        after = timed.where(F.col("datetime") >= F.lit(end)).agg(F.min("datetime")).first()[0]
-        if after is not None:
-            window = window.where(F.col("datetime") <= F.lit(after))
-    return window
-
-
-def affected_days(all_ticks: DataFrame, new_batch: int, new_trade_days: DataFrame) -> DataFrame:
+    before = store.last_before(start) if start is not None else None
+    after = store.first_after(end, inclusive=True) if end is not None else None
+    return store.between(before, after)
+
+
+def affected_days(store: TickStore, new_batch: int, new_trade_days: DataFrame) -> DataFrame:
     """Trade days whose pricing the ticks of batch ``new_batch`` (and the new trades) can change.
 
     A new tick reprices the range from the previous instant to its own; a new
     first tick also the range up to the next instant.  Only ticks from the
-    last instant before the earliest new tick onwards are read.
+    last instant before the earliest new tick to the latest new tick are read.
     """
-    timed = all_ticks.where(F.col("datetime").isNotNull())
-    lo_new, hi_new = (timed.where(F.col("batch") == new_batch)
-                      .agg(F.min("datetime"), F.max("datetime")).first())
+    lo_new, hi_new = store.batch_span(new_batch)
     if lo_new is None:
         return new_trade_days.distinct()
-    before = timed.where(F.col("datetime") < F.lit(lo_new)).agg(F.max("datetime")).first()[0]
-    near = timed.where(F.col("datetime") <= F.lit(hi_new))
-    if before is not None:
-        near = near.where(F.col("datetime") >= F.lit(before))
+    before = store.last_before(lo_new)
+    near = store.between(before, hi_new)
     new = (previous_timestamp(near.select("amount", "datetime", "batch"), keep_untimed=False)
            .where(F.col("batch") == new_batch))
     spans = new.select(F.coalesce(F.col("prev_timestamp"), F.col("datetime")).alias("lo"),
                        F.col("datetime").alias("hi"))
     if before is None:
         # The earliest new tick may now be the first tick: it also changes the next tick's range.
-        nxt = timed.where(F.col("datetime") > F.lit(lo_new)).agg(F.min("datetime")).first()[0]
-        first = all_ticks.sparkSession.createDataFrame([(lo_new, nxt or lo_new)], "lo timestamp, hi timestamp")
+        nxt = store.first_after(lo_new)
+        first = store.ticks.sparkSession.createDataFrame([(lo_new, nxt or lo_new)], "lo timestamp, hi timestamp")
         spans = spans.unionByName(first)
     days = spans.select(F.explode(F.sequence(utc_date("lo"), utc_date("hi"))).alias("trade_day"))
     return days.unionByName(new_trade_days).distinct()
@@ -119,18 +173,18 @@ def stream_trade_valuation(spark: SparkSession, trades_path: str, ticks_path: st
         new_ticks = batch.where(F.col("_kind") == "tick").select(*TICK_COLUMNS).withColumn("batch", F.lit(batch_id))
         (new_trades.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("trade_day", "batch").parquet(f"{state}/trades"))
-        (new_ticks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(f"{state}/ticks"))
-        all_ticks = s.read.schema(_TICK_STATE).parquet(f"{state}/ticks")
+        TickStore.record(new_ticks, state)
+        store = TickStore.read(s, state)
         all_trades = s.read.schema(_TRADE_STATE).parquet(f"{state}/trades")
-        days = affected_days(all_ticks, batch_id, new_trades.select("trade_day").distinct())
+        days = affected_days(store, batch_id, new_trades.select("trade_day").distinct())
         first_day, last_day = days.agg(F.min("trade_day"), F.max("trade_day")).first()
         if first_day is None:
             return
-        touched = all_trades.join(days, "trade_day", "left_semi").select(*TRADE_COLUMNS)
+        touched = (all_trades.where(F.col("trade_day").between(F.lit(first_day), F.lit(last_day)))
+                   .join(days, "trade_day", "left_semi").select(*TRADE_COLUMNS))
         start = datetime(first_day.year, first_day.month, first_day.day, tzinfo=timezone.utc)
         end = datetime(last_day.year, last_day.month, last_day.day, tzinfo=timezone.utc) + timedelta(days=1)
-        ticks = tick_window(all_ticks, start, end).select(*TICK_COLUMNS)
+        ticks = tick_window(store, start, end).select(*TICK_COLUMNS)
         priced = (gold_transactions(touched, ticks, closed="right", buy=buy)
                   .withColumn("trade_day", utc_date("transaction_date")))
         (priced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -138,3 +138,33 @@ def test_valuation_batch_stopped_midway_is_replayed_once(spark, monkeypatch):
         spark, trades_root, ticks_root, tick_schema, out, state, ck))
     got = sorted(tuple(r) for r in valuation.read_valued(spark, out).collect())
     assert [r[0] for r in got] == ["t1", "t1"] and {r[4] for r in got} == {200.0}
+
+
+def test_tick_store_finds_neighbours_across_empty_days(spark):
+    state = new_work_folder(spark, "tick_store")
+    h = timedelta(hours=1)
+    # Made-up ticks: two on the first day, none for three days, one late on the fifth day.
+    rows = [(100.0, T0 + h, 0), (110.0, T0 + 20 * h, 0), (120.0, T0 + 4 * 24 * h + 23 * h, 1),
+            (130.0, None, 1)]
+    new = spark.createDataFrame(rows, "amount float, datetime timestamp, batch long")
+    valuation.TickStore.record(new.where("batch = 0"), state)
+    valuation.TickStore.record(new.where("batch = 1"), state)
+    store = valuation.TickStore.read(spark, state)
+
+    def naive(t):
+        return t.astimezone().replace(tzinfo=None)  # collected timestamps are naive local time
+
+    assert naive(T0 + 20 * h) == store.last_before(T0 + 2 * 24 * h)
+    assert naive(T0 + h) == store.last_before(T0 + 2 * h)
+    assert store.last_before(T0 + h) is None
+    assert naive(T0 + 4 * 24 * h + 23 * h) == store.first_after(T0 + 21 * h)
+    assert naive(T0 + 20 * h) == store.first_after(T0 + 20 * h, inclusive=True)
+    assert store.first_after(T0 + 20 * h) == naive(T0 + 4 * 24 * h + 23 * h)
+    assert store.first_after(T0 + 5 * 24 * h) is None
+    assert store.batch_span(1) == (naive(T0 + 4 * 24 * h + 23 * h),) * 2
+    window = store.between(T0 + 19 * h, T0 + 4 * 24 * h + 23 * h)
+    assert sorted(r[0] for r in window.select("amount").collect()) == [110.0, 120.0]
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "tick_day" in plan.split("PartitionFilters")[1].split("]")[0]
+    window_ticks = valuation.tick_window(store, T0 + 2 * 24 * h, T0 + 3 * 24 * h)
+    assert sorted(r[0] for r in window_ticks.select("amount").collect()) == [110.0, 120.0]
