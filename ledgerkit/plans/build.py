@@ -162,15 +162,29 @@ def ledger_refresh_cycle(spark: SparkSession, layout: Layout, customers: DataFra
     return {"trades_added": added_trades, "ticks_added": added_ticks}
 
 
-def latest_rows(df: DataFrame, key: str, order: str) -> DataFrame:
+def any_tied_rows(df: DataFrame, key: str, order: str) -> bool:
+    """Whether two different rows of ``df`` share a non-NULL ``key`` and ``order`` value.
+
+    When none do, :func:`latest_rows` cannot meet a tie on any subset of
+    ``df``, so callers taking many snapshots of one history may check once.
+    """
+    rows = df.where(F.col(key).isNotNull() & F.col(order).isNotNull()).distinct()
+    return bool(rows.groupBy(key, order).count().where(F.col("count") > 1).take(1))
+
+
+def latest_rows(df: DataFrame, key: str, order: str, check_ties: bool = True) -> DataFrame:
     """Per non-NULL ``key``, its distinct row with the greatest non-NULL ``order``.
 
     Raises :class:`~ledgerkit.operators.merge.MergeConflictError` when two
-    different rows of one key tie on the greatest value.
+    different rows of one key tie on the greatest value.  ``check_ties=False``
+    skips that check (one job), for callers that ran :func:`any_tied_rows`
+    over a superset of ``df`` and found none.
     """
     rows = df.where(F.col(key).isNotNull() & F.col(order).isNotNull()).distinct()
     top = (rows.withColumn("_rank", F.rank().over(Window.partitionBy(key).orderBy(F.col(order).desc())))
            .where(F.col("_rank") == 1).drop("_rank"))
+    if not check_ties:
+        return top
     ties = top.groupBy(key).count().where(F.col("count") > 1).limit(5).collect()
     if ties:
         raise MergeConflictError(f"different rows tie on the latest {order} for {key} "

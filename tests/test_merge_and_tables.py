@@ -105,6 +105,12 @@ def test_latest_rows_fail_on_conflicting_ties(spark):
         build.latest_rows(df, "customer_id", "last_update")
     assert _rows(build.latest_rows(df.where(F.col("customer_id") == "b"), "customer_id", "last_update")) == [
         ("b", 2, "z")]
+    assert build.any_tied_rows(df, "customer_id", "last_update")
+    # Repeated identical rows and NULL keys or times are not ties.
+    b = df.where(F.col("customer_id") == "b").unionByName(
+        spark.createDataFrame([(None, 2, "p"), (None, 2, "q"), ("b", None, "r")], df.schema))
+    assert not build.any_tied_rows(b, "customer_id", "last_update")
+    assert _rows(build.latest_rows(b, "customer_id", "last_update", check_ties=False)) == [("b", 2, "z")]
 
 
 def test_quarantine_passes_the_other_rows_on_unchanged(spark, small_dir):
