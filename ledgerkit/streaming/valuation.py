@@ -4,8 +4,9 @@ Both landing folders are read by one checkpointed stream (their rows are
 tagged and unioned).  Each micro-batch:
 
 1. records the new trades and ticks in state folders, in partitions named by
-   the batch id (trades also by trade day), so a replayed batch overwrites its
-   own partitions instead of adding rows;
+   the batch id and the trade or tick day (ticks with a per-day summary, see
+   :class:`TickStore`), so a replayed batch overwrites its own partitions
+   instead of adding rows;
 2. works out which trade days the batch can change: the days of the new
    trades, and for every new tick the days of the range it now prices, from
    the previous tick instant to its own (and up to the next instant when it is
