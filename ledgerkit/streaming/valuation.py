@@ -36,6 +36,7 @@ from ledgerkit.functions.timeutil import utc_date
 from ledgerkit.labels import BUY
 from ledgerkit.operators.intervals import previous_timestamp
 from ledgerkit.plans.ledger import GOLD_TRADE_COLUMNS, gold_transactions
+from ledgerkit.sources.tables import ensure_checkpoint_dir
 from ledgerkit.streaming.ingest import TRADE_SCHEMA, read_parquet_stream
 
 TICK_COLUMNS = ["amount", "datetime"]
@@ -177,7 +178,9 @@ def stream_trade_valuation(spark: SparkSession, trades_path: str, ticks_path: st
         TickStore.record(new_ticks, state)
         store = TickStore.read(s, state)
         all_trades = s.read.schema(_TRADE_STATE).parquet(f"{state}/trades")
-        days = affected_days(store, batch_id, new_trades.select("trade_day").distinct())
+        # Frozen once: it feeds both the day range and the semi join below.
+        ensure_checkpoint_dir(s)
+        days = affected_days(store, batch_id, new_trades.select("trade_day").distinct()).checkpoint(eager=True)
         first_day, last_day = days.agg(F.min("trade_day"), F.max("trade_day")).first()
         if first_day is None:
             return
