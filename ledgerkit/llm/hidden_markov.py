@@ -245,7 +245,7 @@ def _scores(counts: WordCounts, model: HiddenMarkovModel):
                     head = n[a:b] >= 0
                     rows.append((b - a + 1, int(head.sum()) + (counts.texts > 0), logs[a:b].sum() + end,
                                  -shares[a:b].sum() - counts.class_logs[END], ids[a:b][~head].view(np.int64)))
-                    texts.append(np.append(classes[a:b], END))
+                    texts.append(np.append(classes[a:b], END).astype(np.int16))
                     keys.append(own[words.first + i])
                 held += len(ids)
                 if held > 3_000_000:

@@ -14,7 +14,7 @@ from ledgerkit.llm.routing import bucket_count, bucket_slices, gathered, may_be_
 from ledgerkit.llm.textwords import Words, mixed, words_of
 
 _LOW = np.uint64((1 << 30) - 1)
-_FLUSH = 4_000_000
+_FLUSH = 1_500_000
 TILE_SHINGLES = 4_000_000
 TILE_SETS = 8192
 

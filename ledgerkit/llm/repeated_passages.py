@@ -14,7 +14,7 @@ from ledgerkit.llm.textwords import words_of
 
 _PRINT = np.uint32((1 << 30) - 1)
 _ANCHOR, _TWICE = np.uint32(1 << 30), np.uint32(1 << 31)
-_FLUSH = 8_000_000
+_FLUSH = 1_500_000
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 35, id_column: str = "doc_id",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,9 +59,9 @@ def may_be_in(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> Callable
         marked[start : start + len(part)] = part[: len(marked) - start]
     shared = keys.sparkSession.sparkContext.broadcast(marked)
 
-    @F.pandas_udf("boolean")
-    def holds(key: pd.Series) -> pd.Series:
-        at = key.to_numpy(np.int64) % bits
-        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+    @F.arrow_udf("boolean")
+    def holds(key: pa.Array) -> pa.Array:
+        at = key.to_numpy(zero_copy_only=False) % bits
+        return pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
 
     return lambda name: holds(F.col(name))

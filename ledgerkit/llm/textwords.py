@@ -135,7 +135,7 @@ def _split(first: int, data: np.ndarray, bounds: np.ndarray, lower: bool) -> Wor
 class Tally:
     """Counts of 64-bit keys, added up block by block."""
 
-    def __init__(self, merge_at: int = 4_000_000):
+    def __init__(self, merge_at: int = 1_000_000):
         self.keys, self.counts, self.held, self.merge_at = [], [], 0, merge_at
 
     def add(self, keys: np.ndarray) -> None:
