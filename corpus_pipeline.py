@@ -10,6 +10,7 @@ from ledgerkit.llm.languages import UNKNOWN, learn_languages
 from ledgerkit.llm.mixture import mix_sources
 from ledgerkit.llm.near_copies import keep_one_of_each_group
 from ledgerkit.llm.repeated_passages import remove_repeated_passages
+from ledgerkit.llm.routing import send_texts_in_small_batches
 from ledgerkit.sources.tables import new_work_folder
 
 #: Least share of a text's n-grams that its language must have.
@@ -18,6 +19,7 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters and texts that resemble none of the languages in the table."""
+    send_texts_in_small_batches(spark)
     judged = learn_languages(docs).predict(docs)
     return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
 

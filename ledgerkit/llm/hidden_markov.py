@@ -19,6 +19,7 @@ SPELLINGS = 256
 END = OWN_WORDS + SPELLINGS
 CLASSES = END + 1
 STRETCH = 512
+STRETCHES_AT_ONCE = 1000
 SAMPLE_DOCUMENTS, SAMPLE_ROUNDS = 2000, 12
 
 
@@ -195,10 +196,15 @@ def expected_counts(stretches: list[np.ndarray], model: HiddenMarkovModel) -> np
 
 def _expect(counts: WordCounts, model: HiddenMarkovModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0.0
+        total, held = np.zeros(len(model.first) * (1 + len(model.first) + CLASSES)), []
         for batch in batches:
             for words in words_of(batch.column(0), lower=True):
-                total = total + expected_counts(_stretches(words, counts)[0], model)
+                held += _stretches(words, counts)[0]
+                if len(held) > STRETCHES_AT_ONCE:
+                    total += expected_counts(held, model)
+                    held = []
+        if held:
+            total += expected_counts(held, model)
         at = np.flatnonzero(total)
         if len(at):
             yield pa.record_batch([pa.array(at.astype(np.int32)), pa.array(total[at])], ["place", "value"])

@@ -14,12 +14,14 @@ from ledgerkit.llm.mixture import mix_sources
 from ledgerkit.llm.near_copies import near_copy_groups
 from ledgerkit.llm.quality_votes import quality_posterior
 from ledgerkit.llm.repeated_passages import remove_repeated_passages
+from ledgerkit.llm.routing import send_texts_in_small_batches
 from ledgerkit.llm.token_counts import read_pieces, token_count
 from ledgerkit.llm.web_archive import read_records, transactions, write_captures
 from ledgerkit.sources.tables import new_work_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    send_texts_in_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -10,6 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FILTER_BITS = 1 << 23
+TEXTS_PER_BATCH = 500
+
+
+def send_texts_in_small_batches(spark: SparkSession) -> None:
+    """Let the session send rows to Python a few hundred at a time, as whole texts are long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
 
 
 def bucket_count(spark: SparkSession) -> int:
