@@ -30,7 +30,7 @@ PRIOR = 10
 
 
 def quality_posterior(documents: DataFrame, text_column: str = "text") -> DataFrame:
-    """`documents` with figures of the text, the votes of the rules, and `quality`, the probability that it is good.
+    """`documents` without the text, with figures of it, the votes of the rules, and `quality`, the probability that it is good.
 
     The figures are `n_words`, `word_chars` (characters in words), `n_symbols` (any of `#*$%&|<>`),
     `n_dup_lines` (lines with a word that repeat an earlier line) and `n_repeat_words` (words in runs of
@@ -40,13 +40,13 @@ def quality_posterior(documents: DataFrame, text_column: str = "text") -> DataFr
     Each rule votes that a text is good (1) or bad (-1), or abstains (0). Whether a text is good is
     unknown. Expectation-maximisation finds the share of good texts and each rule's accuracy, on good and
     on bad texts, under which the votes on all documents are most likely. Votes fall into few patterns, so each of
-    its rounds reads one row per pattern.
+    its rounds reads one row per pattern. The texts are read once.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     added = {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "votes", "quality"}
-    names = [c for c in documents.columns if c.lower() not in added]
+    names = [c for c in documents.columns if c.lower() not in added and c != text_column]
     judged = documents.select(F.struct(*names).alias("row"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    judged = _votes(_figures(judged))
+    judged = _votes(_figures(judged)).checkpoint()
     patterns = judged.groupBy("votes").agg(F.count("*").alias("n")).checkpoint()
     good, accuracy = _accuracies(patterns)
     return judged.select(*(F.col("row")[c].alias(c) for c in names), "n_words", "word_chars", "n_symbols", "n_dup_lines",

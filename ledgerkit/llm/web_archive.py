@@ -78,7 +78,6 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark.sql.pandas.types import to_arrow_schema
         for batch in batches:
             for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 rows, held = [], 0
