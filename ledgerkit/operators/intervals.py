@@ -28,7 +28,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.timeutil import MICROS_PER_HOUR, MICROS_PER_SECOND, micros
+from ledgerkit.functions.timeutil import MICROS_PER_HOUR, micros
 
 TICKS_PER_BIN = 16
 BINS_PER_GROUP = 4096
@@ -51,7 +51,7 @@ def choose_bin_micros(ticks: DataFrame, time_col: str = "datetime",
     if not n or lo is None or hi <= lo:
         return MICROS_PER_HOUR
     width = math.ceil((hi - lo) * ticks_per_bin / n)
-    return int(max(MICROS_PER_SECOND, width))
+    return int(max(1, width))
 
 
 def time_bin(ts: Column, bin_micros: int) -> Column:

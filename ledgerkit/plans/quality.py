@@ -22,7 +22,7 @@ from ledgerkit.operators.intervals import match_ticks
 from ledgerkit.plans.ledger import silver_customers
 
 # An e-mail is local@domain: exactly one '@', both parts non-empty, no white space.
-EMAIL_PATTERN = r"^(?U)[^@\s]+@[^@\s]+$"
+EMAIL_PATTERN = r"^(?U)[^@\s]+@[^@\s]+\z"
 
 
 def known_ids(customers: DataFrame) -> DataFrame:

@@ -125,14 +125,14 @@ def position_as_of(trades: DataFrame, as_of="2026-03-15 00:00:00", buy: str = BU
     """Each customer's net BTC from trades at or before ``as_of``, with the last trade time."""
     return (trades.where(F.col("customer_id").isNotNull() & (F.col("transaction_date") <= instant(as_of)))
             .groupBy("customer_id")
-            .agg(F.sum(signed_btc(buy=buy, sell=sell)).alias("net_btc"),
+            .agg(F.coalesce(F.sum(signed_btc(buy=buy, sell=sell)), F.lit(0.0)).alias("net_btc"),
                  F.max("transaction_date").alias("last_trade_at")))
 
 
 POSITION_AS_OF_SQL = """
 SELECT customer_id,
-       SUM(CASE WHEN transaction_type = 'compra' THEN btc_amount
-                WHEN transaction_type = 'venda' THEN -btc_amount ELSE 0 END) AS net_btc,
+       COALESCE(SUM(CASE WHEN transaction_type = 'compra' THEN btc_amount
+                WHEN transaction_type = 'venda' THEN -btc_amount ELSE 0 END), 0) AS net_btc,
        MAX(transaction_date) AS last_trade_at
 FROM trades
 WHERE customer_id IS NOT NULL AND transaction_date <= TIMESTAMPTZ '2026-03-15 00:00:00+00'
@@ -143,14 +143,14 @@ GROUP BY customer_id
 def net_btc_by_customer(trades: DataFrame, buy: str = BUY, sell: str = SELL) -> DataFrame:
     """Net BTC moved per customer id (NULL is its own group) and its row count."""
     return (trades.groupBy("customer_id")
-            .agg(F.sum(signed_btc(buy=buy, sell=sell)).alias("net_btc"),
+            .agg(F.coalesce(F.sum(signed_btc(buy=buy, sell=sell)), F.lit(0.0)).alias("net_btc"),
                  F.count(F.lit(1)).alias("trade_rows")))
 
 
 NET_BTC_BY_CUSTOMER_SQL = """
 SELECT customer_id,
-       SUM(CASE WHEN transaction_type = 'compra' THEN btc_amount
-                WHEN transaction_type = 'venda' THEN -btc_amount ELSE 0 END) AS net_btc,
+       COALESCE(SUM(CASE WHEN transaction_type = 'compra' THEN btc_amount
+                WHEN transaction_type = 'venda' THEN -btc_amount ELSE 0 END), 0) AS net_btc,
        COUNT(*) AS trade_rows
 FROM trades GROUP BY customer_id
 """

@@ -23,6 +23,7 @@ status-200 responses are parsed.
 from __future__ import annotations
 
 import json
+import math
 import re
 import sys
 
@@ -55,7 +56,10 @@ def _reject_constant(name: str):
 
 
 def _text_field(value):
-    return value if isinstance(value, str) else (None if value is None else json.dumps(value))
+    """A field as text; half of a surrogate pair, which no text can hold, becomes the replacement character."""
+    if isinstance(value, str):
+        return value.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+    return None if value is None else json.dumps(value)
 
 
 def inspect_body(body: str | None) -> tuple[str, float | None, str | None, str | None]:
@@ -75,11 +79,16 @@ def inspect_body(body: str | None) -> tuple[str, float | None, str | None, str |
     if isinstance(raw, bool) or raw is None:
         return BAD_AMOUNT, None, None, None
     if isinstance(raw, (int, float)):
-        amount = float(raw)
+        try:
+            amount = float(raw)
+        except OverflowError:
+            return BAD_AMOUNT, None, None, None
     elif isinstance(raw, str) and _DECIMAL_TEXT.fullmatch(raw.strip(" ")):
         amount = float(raw.strip(" "))
     else:
         return BAD_AMOUNT, None, None, None
+    if not math.isfinite(amount):
+        return BAD_AMOUNT, None, None, None
     return ACCEPTED, amount, _text_field(data.get("base")), _text_field(data.get("currency"))
 
 

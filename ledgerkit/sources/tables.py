@@ -115,8 +115,19 @@ def append_table(df: DataFrame, name: str) -> None:
 
 
 def overwrite_table(df: DataFrame, name: str) -> None:
-    """Replace a table's rows and schema with a fresh snapshot, creating it if missing."""
-    df.write.mode("overwrite").saveAsTable(name)
+    """Replace a table's rows and schema with a fresh snapshot, creating it if missing.
+
+    The new rows are complete in the shared folder before the old ones go, so a source that fails
+    leaves the table as it was.
+    """
+    _complete(df, name).write.mode("overwrite").saveAsTable(name)
+
+
+def _complete(df: DataFrame, name: str) -> DataFrame:
+    if not table_exists(df.sparkSession, name):
+        return df
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def create_table_as(df: DataFrame, name: str) -> None:
@@ -133,8 +144,11 @@ def replace_table_as(df: DataFrame, name: str) -> None:
 
 
 def insert_overwrite(df: DataFrame, name: str) -> None:
-    """Replace every row of an existing table, keeping its schema; columns match by position."""
-    df.write.insertInto(name, overwrite=True)
+    """Replace every row of an existing table, keeping its schema; columns match by position.
+
+    As in :func:`overwrite_table`, a source that fails leaves the table as it was.
+    """
+    _complete(df, name).write.insertInto(name, overwrite=True)
 
 
 def append_if_any(df: DataFrame, name: str) -> int:

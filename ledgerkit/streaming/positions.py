@@ -21,7 +21,7 @@ from ledgerkit.streaming.ingest import TRADE_SCHEMA, read_parquet_stream
 
 def positions(trades: DataFrame, buy: str = BUY, sell: str = SELL) -> DataFrame:
     """Net BTC and rows seen per customer id, for a batch or a stream of trades."""
-    return trades.groupBy("customer_id").agg(F.sum(signed_btc(buy=buy, sell=sell)).alias("net_btc"),
+    return trades.groupBy("customer_id").agg(F.coalesce(F.sum(signed_btc(buy=buy, sell=sell)), F.lit(0.0)).alias("net_btc"),
                                              F.count(F.lit(1)).alias("trade_rows"))
 
 
