@@ -11,6 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.llm.routing import may_be_in
+from ledgerkit.sources.tables import ensure_checkpoint_dir
+
 LEAST_SHARED_BYTES = 100
 RECORDS_PER_FILE = 30_000
 END = "\r\n\r\n"
@@ -28,15 +31,23 @@ def write_captures(captures: DataFrame, folder: str, id_column: str = "page_id",
     empty, and control characters are left out of URLs. An id names one capture: of rows that repeat
     it, those with the least payload digest are written. The metadata record holds the id.
     """
+    ensure_checkpoint_dir(captures.sparkSession)
     payload = F.coalesce(F.col(payload_column), F.lit(""))
     pages = captures.select(F.col(id_column).alias("id"), F.regexp_replace(F.coalesce(url_column, F.lit("")), "[\\x00-\\x20\\x7f]", "").alias("url"),
                             payload.alias("payload"), F.sha2(payload, 256).alias("digest"), F.octet_length(payload).cast("long").alias("size"))
-    kept = pages.groupBy("id").agg(F.min(F.struct("digest", "size")).alias("least")).select("id", "least.*")
+    pages = pages.withColumn("key", F.xxhash64("id", "digest"))
+    known = pages.select("id", "digest", "size", "key").distinct().checkpoint()
+    kept = known.groupBy("id").agg(F.min(F.struct("digest", "size", "key")).alias("least")).select("id", "least.*")
     firsts = kept.where(F.col("size") >= LEAST_SHARED_BYTES).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    again = kept.join(firsts.where("n > 1"), "digest").where("id <> first").select("id", "digest", "first")
-    plain = kept.join(again, "id", "left_anti").select("id", "digest", F.lit(None).cast(kept.schema["id"].dataType).alias("first"))
-    roles = plain.union(again).toDF("role_id", "role_digest", "first")
-    pages = pages.join(roles, F.col("id").eqNullSafe(F.col("role_id")) & (F.col("digest") == F.col("role_digest")))
+    again = kept.join(firsts.where("n > 1"), "digest").where("id <> first").select("key", "first", F.lit(True).alias("kept"))
+    other = known.join(kept, "key", "left_anti").select("key", F.lit(None).cast(known.schema["id"].dataType), F.lit(False))
+    # Most payloads occur once and are written where they are read. Only the others are shuffled.
+    special = again.union(other).checkpoint()
+    worth = may_be_in(special, "key")
+    marked = pages.withColumn("worth", worth("key"))
+    rest = marked.where("worth").join(special, "key", "left").where("kept is null or kept")
+    columns = ["id", "url", "payload", "digest", "size", "first"]
+    pages = marked.where("not worth").withColumn("first", F.lit(None).cast(known.schema["id"].dataType)).select(columns).union(rest.select(columns))
     host = F.regexp_extract("url", "^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)
     path = F.regexp_replace(F.regexp_replace("url", "^[a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*", ""), "#.*", "")
     asked = F.concat(F.lit("GET "), F.when(path.startswith("/"), path).otherwise(F.concat(F.lit("/"), path)), F.lit(" HTTP/1.1\r\nHost: "), host, F.lit(END))
