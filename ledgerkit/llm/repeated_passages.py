@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.routing import bucket_count, bucket_of, bucket_slices, gathered, may_be_in
+from ledgerkit.llm.routing import bucket_count, bucket_of, bucket_slices, gathered, may_be_in, send_texts_in_small_batches
 from ledgerkit.llm.textwords import words_of
 
 _PRINT = np.uint32((1 << 30) - 1)
@@ -35,6 +35,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, id_column:
     their hash, and neighbouring repeats join into passages of maximal length. Texts that are equal
     to the byte are found first, and just one of them takes part in the count.
     """
+    send_texts_in_small_batches(documents.sparkSession)
     docs = documents.select(F.xxhash64(id_column, text_column).alias("key"), F.struct("*").alias("row"))
     texts = docs.select("key", F.col(f"row.{text_column}").alias("text"))
     spans = passages(texts, window).checkpoint()

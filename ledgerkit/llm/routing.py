@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FILTER_BITS = 1 << 23
-TEXTS_PER_BATCH = 500
+TEXTS_PER_BATCH, BYTES_PER_BATCH = 500, 4 << 20
 
 
 def send_texts_in_small_batches(spark: SparkSession) -> None:
-    """Let the session send rows to Python a few hundred at a time, as whole texts are long."""
+    """Let the session send rows to Python a few megabytes at a time, as texts and packed hashes are long."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
 
 
 def bucket_count(spark: SparkSession) -> int:
