@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.components import connected
-from ledgerkit.llm.routing import bucket_count, bucket_slices, gathered, may_be_in
+from ledgerkit.llm.routing import bucket_count, bucket_slices, gathered, may_be_in, send_texts_in_small_batches
 from ledgerkit.llm.textwords import Words, mixed, words_of
 
 _LOW = np.uint64((1 << 30) - 1)
-_FLUSH = 1_500_000
+_FLUSH = 750_000
 TILE_SHINGLES = 4_000_000
 TILE_SETS = 8192
 
@@ -36,6 +36,7 @@ def near_copy_groups(documents: DataFrame, shingle: int = 5, percent: int = 80,
     other. Families are then compared exactly, large ones in tiles. Only links that join two parts of
     a family leave a task, never all pairs.
     """
+    send_texts_in_small_batches(documents.sparkSession)
     texts = documents.select(F.xxhash64(id_column, text_column).alias("key"), F.col(id_column).alias("id"),
                              F.col(text_column).alias("text"))
     sets = texts.select("key", "text").mapInArrow(
@@ -60,11 +61,15 @@ def keep_one_of_each_group(documents: DataFrame, shingle: int = 5, percent: int
     Rows that repeat an id in a group stay once. Rows without an id or without words all stay.
     """
     groups = near_copy_groups(documents, shingle, percent, id_column, text_column)
-    gone = groups.where(F.col("component_id") < F.col(id_column)).select(id_column)
-    kept = documents.join(gone, id_column, "left_anti").select(documents.columns)
-    twice = groups.where("n_shingles > 0").groupBy(id_column).count().where("count > 1").select(id_column)
-    one = kept.join(twice, id_column, "left_semi").dropDuplicates([id_column])
-    return kept.join(twice, id_column, "left_anti").union(one).select(documents.columns)
+    own = groups.where(F.col(id_column).isNotNull() & (F.col("n_shingles") > 0)).select(
+        F.xxhash64(id_column).alias("key"), (F.col("component_id") < F.col(id_column)).alias("gone"))
+    copies = own.groupBy("key").agg(F.max("gone").alias("gone"), F.count("*").alias("n")).where("gone or n > 1").checkpoint()
+    # Most documents have no copy and are never shuffled.
+    marked = documents.select(F.xxhash64(id_column).alias("key"), F.struct("*").alias("row"))
+    marked = marked.withColumn("worth", may_be_in(copies, "key")("key"))
+    rest = marked.where("worth").join(copies, "key", "left")
+    once = rest.where("not gone").dropDuplicates(["key"])
+    return marked.where("not worth").select("row.*").union(rest.where("gone is null").select("row.*")).union(once.select("row.*"))
 
 
 def shingle_sets(words: Words, shingle: int) -> Iterator[np.ndarray]:
