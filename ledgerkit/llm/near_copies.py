@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from ledgerkit.llm.textwords import Words, mixed, words_of
 
 _LOW = np.uint64((1 << 30) - 1)
 _FLUSH = 750_000
-TILE_SHINGLES = 4_000_000
+TILE_SHINGLES = 1_000_000
 TILE_SETS = 8192
 
 
@@ -33,8 +34,9 @@ def near_copy_groups(documents: DataFrame, shingle: int = 5, percent: int = 80,
     share one of the first few runs under any order of all runs. Two orders are used. Each puts a
     different quarter of all runs first, the rarest of them in front. Documents become candidates
     only when shared first runs connect them under one order and, within that family, under the
-    other. Families are then compared exactly, large ones in tiles. Only links that join two parts of
-    a family leave a task, never all pairs.
+    other. Families are then compared exactly, large ones in tiles, where a third order with the
+    rarest of all runs in front picks the pairs to compare. Only links that join two parts of a
+    family leave a task, never all pairs.
     """
     send_texts_in_small_batches(documents.sparkSession)
     texts = documents.select(F.xxhash64(id_column, text_column).alias("key"), F.col(id_column).alias("id"),
@@ -84,7 +86,7 @@ def shingle_sets(words: Words, shingle: int) -> Iterator[np.ndarray]:
         yield np.unique(own)
 
 
-def _least_overlap(n: int, percent: int) -> int:
+def _least_overlap(n: int | np.ndarray, percent: int) -> int | np.ndarray:
     return -(-percent * n // 100)
 
 
@@ -220,69 +222,60 @@ def _runs(shingle: int):
 
 
 def _compared(percent: int):
-    def similar(a: int, b: int, both: int) -> bool:
-        return 100 * both >= percent * (a + b - both)
-
     def run(tile: pa.Table) -> pa.Table:
-        keys, part = tile["key"].to_numpy(), tile["part"].to_numpy()
-        sets = [np.frombuffer(r, np.uint64) for r in tile["runs"].to_pylist()]
-        order = np.argsort([len(s) for s in sets], kind="stable")
-        keys, part, sets = keys[order], part[order], [sets[i] for i in order]
-        size, across = np.array([len(s) for s in sets]), len(np.unique(part)) > 1
-        above = np.arange(len(sets))
-        links = []
-
-        def join(i: int, j: int) -> None:
-            if above[i] != above[j]:
-                links.append((keys[i], keys[j]))
-                above[above == above[j]] = above[i]
-
-        if len(sets) < 24:
-            for i in range(len(sets)):
-                for j in range(i + 1, len(sets)):
-                    if percent * size[j] > 100 * size[i]:
-                        break
-                    if above[i] != above[j] and (part[i] != part[j] or not across):
-                        if similar(size[i], size[j], len(np.intersect1d(sets[i], sets[j], assume_unique=True))):
-                            join(i, j)
-        else:
-            for i, j in _close_pairs(sets, size, percent, above):
-                if part[i] != part[j] or not across:
-                    join(i, j)
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        order = np.argsort(pc.binary_length(tile["runs"]).to_numpy(), kind="stable")
+        keys, part = tile["key"].to_numpy()[order], tile["part"].to_numpy()[order]
+        sets = [np.frombuffer(r, np.uint64) for r in tile["runs"].take(order).to_pylist()]
+        links = np.array([*_similar_pairs(sets, part, percent)], np.int64).reshape(-1, 2)
+        return pa.table({"a": keys[links[:, 0]], "b": keys[links[:, 1]]})
 
     return run
 
 
-def _close_pairs(sets: list[np.ndarray], size: np.ndarray, percent: int, above: np.ndarray, rows: int = 512,
-                 columns: int = 8192) -> Iterator[tuple[int, int]]:
-    """Similar pairs of sets sorted by size, by products of 0/1 matrices; skips blocks that are connected already."""
-    runs, ids, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    rank = np.cumsum(count > 1) - 1
+def _similar_pairs(sets: list[np.ndarray], part: np.ndarray, percent: int, at_once: int = 32) -> Iterator[tuple[int, int]]:
+    """Similar pairs of sets, which come sorted by size; enough to connect all similar ones.
+
+    Where there are two parts, only pairs across them count. With the rarest runs in front, similar
+    sets share one of their first few runs. Sets that share one are compared in full, unless
+    earlier pairs connect them.
+    """
+    size = np.array([len(s) for s in sets])
+    start = np.append(0, np.cumsum(size))
+    _, runs, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(count), np.int32)
+    rank[np.argsort(count, kind="stable")] = np.arange(len(count), dtype=np.int32)
+    runs, count = rank[runs], np.sort(count)
+    for a, b in zip(start, start[1:]):
+        runs[a:b].sort()
+
     owner = np.repeat(np.arange(len(sets)), size)
-    owner, ids = owner[count[ids] > 1], rank[ids[count[ids] > 1]]
-    width = int(rank[-1]) + 1 if len(rank) else 0
-    bounds = np.searchsorted(owner, np.arange(0, len(sets) + rows, rows))
-    blocks = [(owner[a:b] % rows, ids[a:b]) for a, b in zip(bounds, bounds[1:])]
-
-    def matrix(block: tuple, left: int) -> np.ndarray:
-        held = (block[1] >= left) & (block[1] < left + columns)
-        out = np.zeros((rows, min(columns, width - left)), np.float32)
-        out[block[0][held], block[1][held] - left] = 1
-        return out
-
-    for x in range(len(blocks)):
-        for y in range(x, len(blocks)):
-            at_x, at_y = np.arange(x * rows, min(len(sets), (x + 1) * rows)), np.arange(y * rows, min(len(sets), (y + 1) * rows))
-            if not len(at_x) or not len(at_y) or percent * size[at_y[0]] > 100 * size[at_x[-1]]:
-                continue
-            if len(np.unique(above[np.append(at_x, at_y)])) == 1:
-                continue
-            both = np.zeros((rows, rows), np.float32)
-            for left in range(0, width, columns):
-                both += matrix(blocks[x], left) @ matrix(blocks[y], left).T
-            both = both[: len(at_x), : len(at_y)].astype(np.int64)
-            close = 100 * both >= percent * (size[at_x][:, None] + size[at_y][None, :] - both)
-            for i, j in np.argwhere(close):
-                if at_x[i] < at_y[j]:
-                    yield int(at_x[i]), int(at_y[j])
+    leads = np.arange(len(runs)) - start[owner] < (size - _least_overlap(size, percent) + 1)[owner]
+    leads = np.flatnonzero(leads & (count[runs] > 1))
+    first, owner = runs[leads], owner[leads]
+    order = np.argsort(first, kind="stable")
+    holders, place = owner[order], np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    begin = np.searchsorted(first[order], first)
+    own = np.searchsorted(owner, np.arange(len(sets) + 1))
+
+    across = len(np.unique(part)) > 1
+    above, held = np.arange(len(sets)), np.zeros(len(count), bool)
+    for j in range(len(sets)):
+        near = np.zeros(j, bool)
+        for e in range(own[j], own[j + 1]):
+            near[holders[begin[e] : place[e]]] = True
+        near &= (100 * size[:j] >= percent * size[j]) & (above[:j] != above[j])
+        if across:
+            near &= part[:j] != part[j]
+        left = np.flatnonzero(near)
+        held[runs[start[j] : start[j + 1]]] = True
+        while len(left):
+            some, left = left[-at_once:], left[:-at_once]
+            inside = held[np.concatenate([runs[start[i] : start[i + 1]] for i in some])]
+            both = np.add.reduceat(inside, np.append(0, np.cumsum(size[some])[:-1]), dtype=np.int64)
+            for i in some[100 * both >= percent * (size[some] + size[j] - both)]:
+                if above[i] != above[j]:
+                    yield int(i), j
+                    above[above == above[j]] = above[i]
+            left = left[above[left] != above[j]]
+        held[runs[start[j] : start[j + 1]]] = False
