@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.components import connected
-from ledgerkit.llm.routing import bucket_count, bucket_slices, gathered, may_be_in, send_texts_in_small_batches
+from ledgerkit.llm.routing import bucket_count, bucket_slices, gathered, mark_members, send_texts_in_small_batches
 from ledgerkit.llm.textwords import Words, mixed, words_of
 
 _LOW = np.uint64((1 << 30) - 1)
@@ -67,9 +67,8 @@ def keep_one_of_each_group(documents: DataFrame, shingle: int = 5, percent: int
         F.xxhash64(id_column).alias("key"), (F.col("component_id") < F.col(id_column)).alias("gone"))
     copies = own.groupBy("key").agg(F.max("gone").alias("gone"), F.count("*").alias("n")).where("gone or n > 1").checkpoint()
     # Most documents have no copy and are never shuffled.
-    marked = documents.select(F.xxhash64(id_column).alias("key"), F.struct("*").alias("row"))
-    marked = marked.withColumn("worth", may_be_in(copies, "key")("key"))
-    rest = marked.where("worth").join(copies, "key", "left")
+    marked = mark_members(documents.select(F.xxhash64(id_column).alias("key"), F.struct("*").alias("row")), copies)
+    rest = marked.where("worth").join(copies, "key", "left").where("gone is null or not gone").checkpoint()
     once = rest.where("not gone").dropDuplicates(["key"])
     return marked.where("not worth").select("row.*").union(rest.where("gone is null").select("row.*")).union(once.select("row.*"))
 
@@ -206,7 +205,7 @@ def _verified(texts: DataFrame, families: DataFrame, sets: DataFrame, shingle: i
     tiles = families.join(sizes, "family").withColumn("part", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tiles = tiles.select("key", "family", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    held = texts.where(may_be_in(families, "key")("key")).select("key", "text").dropDuplicates(["key"]).join(families.select("key"), "key")
+    held = mark_members(texts, families).where("worth").select("key", "text").dropDuplicates(["key"]).join(families.select("key"), "key")
     return (held.mapInArrow(_runs(shingle), "key long, runs binary").join(tiles, "key")
             .groupBy("family", "low", "high").applyInArrow(_compared(percent), "a long, b long"))
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.routing import bucket_count, bucket_of, bucket_slices, gathered, may_be_in, send_texts_in_small_batches
+from ledgerkit.llm.routing import bucket_count, bucket_of, bucket_slices, gathered, mark_members, send_texts_in_small_batches
 from ledgerkit.llm.textwords import words_of
 
 _PRINT = np.uint32((1 << 30) - 1)
@@ -39,8 +39,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, id_column:
     docs = documents.select(F.xxhash64(id_column, text_column).alias("key"), F.struct("*").alias("row"))
     texts = docs.select("key", F.col(f"row.{text_column}").alias("text"))
     spans = passages(texts, window).checkpoint()
-    worth = may_be_in(spans, "key")
-    marked = docs.withColumn("worth", worth("key"))
+    marked = mark_members(docs, spans)
     cut = _cutter(window)
     free = marked.where("not worth").select("row", cut(F.col(f"row.{text_column}"), F.lit(None).cast("array<int>")).alias("cut"))
     rest = (marked.where("worth").join(spans, "key", "left")
@@ -66,8 +65,7 @@ def passages(texts: DataFrame, window: int) -> DataFrame:
     hits = (texts.mapInArrow(_anchors(block, buckets), "key long, place int, print long")
             .join(shared, "print", "left_semi").join(copies.where("not first"), "key", "left_anti")
             .groupBy("key").agg(F.collect_set("place").alias("places")).checkpoint())
-    worth = may_be_in(hits, "key")
-    windows = (texts.where(worth("key")).dropDuplicates(["key"]).join(hits, "key")
+    windows = (mark_members(texts, hits).where("worth").drop("worth").dropDuplicates(["key"]).join(hits, "key")
                .mapInArrow(_windows(window, block), "key long, start int, hash long"))
     twice = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     edges = (windows.join(twice, "hash").groupBy("key").agg(F.sort_array(F.collect_list("start")).alias("starts"))

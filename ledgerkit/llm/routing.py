@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FILTER_BITS = 1 << 23
@@ -50,25 +50,16 @@ def gathered(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[
         yield found.popitem()
 
 
-def may_be_in(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> Callable[[str], Column]:
-    """A test that holds for every row whose key is in `keys`, and for few others while these are few.
+def mark_members(rows: DataFrame, keys: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+    """`rows` with the boolean `worth`, true if the 64-bit `key` is in `keys`, and for few others while these are few.
 
-    It sends one bitmap of `bits` bits to the executors, whatever the number of keys. With far more
-    keys than bits it holds for every row. It only spares a later join rows that find no partner.
+    It broadcasts one bitmap of `bits` bits, whatever the number of keys. With far more keys than
+    bits `worth` is always true. It only spares a later join rows that find no partner.
     """
-    place = F.pmod(F.col(column), F.lit(bits)) + 1
-    found = (keys.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
-             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bitmap")).collect())
-    marked = np.zeros(bits // 8, np.uint8)
-    for row in found:
-        part = np.frombuffer(row.bitmap, np.uint8)
-        start = (row.part - 1) * len(part)
-        marked[start : start + len(part)] = part[: len(marked) - start]
-    shared = keys.sparkSession.sparkContext.broadcast(marked)
-
-    @F.arrow_udf("boolean")
-    def holds(key: pa.Array) -> pa.Array:
-        at = key.to_numpy(zero_copy_only=False) % bits
-        return pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
-
-    return lambda name: holds(F.col(name))
+    place = F.pmod(F.col("key"), F.lit(bits)) + 1
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place).cast("int")
+    bitmaps = keys.select(part.alias("part_"), bit.cast("long").alias("bit_")).groupBy("part_").agg(
+        F.bitmap_construct_agg("bit_").alias("bitmap_"))
+    byte = F.conv(F.hex(F.substring("bitmap_", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    worth = F.coalesce(F.getbit(byte, bit.bitwiseAND(F.lit(7))) == 1, F.lit(False))
+    return rows.join(F.broadcast(bitmaps), part == F.col("part_"), "left").withColumn("worth", worth).drop("part_", "bitmap_")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.routing import may_be_in
+from ledgerkit.llm.routing import mark_members
 from ledgerkit.sources.tables import ensure_checkpoint_dir
 
 LEAST_SHARED_BYTES = 100
@@ -43,8 +43,7 @@ def write_captures(captures: DataFrame, folder: str, id_column: str = "page_id",
     other = known.join(kept, "key", "left_anti").select("key", F.lit(None).cast(known.schema["id"].dataType), F.lit(False))
     # Most payloads occur once and are written where they are read. Only the others are shuffled.
     special = again.union(other).checkpoint()
-    worth = may_be_in(special, "key")
-    marked = pages.withColumn("worth", worth("key"))
+    marked = mark_members(pages, special)
     rest = marked.where("worth").join(special, "key", "left").where("kept is null or kept")
     columns = ["id", "url", "payload", "digest", "size", "first"]
     pages = marked.where("not worth").withColumn("first", F.lit(None).cast(known.schema["id"].dataType)).select(columns).union(rest.select(columns))

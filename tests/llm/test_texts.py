@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 from text_rows import words
 from pyspark.sql import functions as F
 
@@ -13,9 +14,10 @@ from ledgerkit.llm.benchmark_overlap import benchmark_overlaps, without_benchmar
 from ledgerkit.llm.hidden_markov import score_texts
 from ledgerkit.llm.languages import learn_languages
 from ledgerkit.llm.mixture import mix_sources
-from ledgerkit.llm.near_copies import keep_one_of_each_group, near_copy_groups
+from ledgerkit.llm.near_copies import _similar_pairs, keep_one_of_each_group, near_copy_groups
 from ledgerkit.llm.quality_votes import quality_posterior
 from ledgerkit.llm.repeated_passages import remove_repeated_passages
+from ledgerkit.llm.routing import mark_members
 
 
 def lower(text):
@@ -131,3 +133,38 @@ def test_hidden_markov_scores_are_probabilities(spark, documents):
     known = spark.createDataFrame([(i, w) for i, w in enumerate(w for w in counts if w)] + [(-1, "")], "doc_id long, text string")
     assert known.join(score_texts(known, train, states=1, passes=1), "doc_id").agg(F.sum(F.pow(F.lit(10.0), "score"))).first()[0] <= 1
     assert score_texts(documents.limit(0), train.limit(0)).count() == 0
+
+
+def test_membership_marks_miss_no_key(spark):
+    rows = spark.range(2000).select(F.xxhash64("id").alias("key"), "id")
+    keys = rows.where("id % 50 = 0").select("key")
+    marked = mark_members(rows, keys)
+    assert marked.count() == 2000
+    assert {r.id for r in marked.where("worth").collect()} >= set(range(0, 2000, 50))
+    assert marked.where("worth").count() < 50
+    assert mark_members(rows, keys.limit(0)).where("worth").count() == 0
+
+
+def test_links_inside_a_family_match_brute_force():
+    rng = np.random.default_rng(3)
+    base = [rng.choice(200, 40, replace=False) for _ in range(3)]
+    sets = []
+    for i in range(60):
+        own = base[i % 3].copy()
+        own[: i % 9] = rng.integers(200, 10**6, i % 9)
+        sets.append(np.unique(own).astype(np.uint64))
+    sets.sort(key=len)
+
+    def groups(pairs):
+        group = list(range(len(sets)))
+        for i, j in pairs:
+            group = [group[i] if g == group[j] else g for g in group]
+        return {frozenset(k for k, g in enumerate(group) if g == h) for h in group}
+
+    def similar(i, j):
+        both = len(np.intersect1d(sets[i], sets[j]))
+        return 100 * both >= 80 * (len(sets[i]) + len(sets[j]) - both)
+
+    for part in (np.zeros(60, int), np.arange(60) % 2):
+        pairs = [(i, j) for i in range(60) for j in range(i + 1, 60) if similar(i, j) and (not part.any() or part[i] != part[j])]
+        assert groups(_similar_pairs(sets, part, 80)) == groups(pairs)
