@@ -12,19 +12,23 @@ from pyspark.sql import functions as F
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 MEMO_UNITS = 500_000
+#: Names of the pieces that stand for one byte each.
+BYTE_PIECES = frozenset(f"<0x{byte:02X}>" for byte in range(256))
 
 
 def read_pieces(model_file: str, by_rank: bool = False) -> dict[str, float]:
-    """Pieces and scores of a SentencePiece file, without its control, unknown and byte pieces.
+    """Pieces and scores of a SentencePiece file, without its control and unknown pieces.
 
     The scores of a merge vocabulary only give its order. With `by_rank`, a piece gets the logarithm of
-    its share under Zipf's law instead: minus the log of its place in the file.
+    its share under Zipf's law instead: minus the log of its place in the file. Byte pieces, if the file has
+    them, score 0 and take no place, as they are never matched with text.
     """
     import sentencepiece
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     ids = [i for i in range(model.get_piece_size())
            if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or model.is_byte(i))]
-    return {model.id_to_piece(i): -math.log(place + 1) if by_rank else model.get_score(i) for place, i in enumerate(ids)}
+    pieces = {model.id_to_piece(i): -math.log(place + 1) if by_rank else model.get_score(i) for place, i in enumerate(ids)}
+    return pieces | {model.id_to_piece(i): 0.0 for i in range(model.get_piece_size()) if model.is_byte(i)}
 
 
 class _Counter(dict):
@@ -32,6 +36,9 @@ class _Counter(dict):
 
     def __init__(self, pieces: dict[str, float]):
         super().__init__()
+        self.spells_bytes = BYTE_PIECES <= pieces.keys()
+        if self.spells_bytes:
+            pieces = {piece: score for piece, score in pieces.items() if piece not in BYTE_PIECES}
         self.matcher = ahocorasick.Automaton()
         for piece, score in pieces.items():
             self.matcher.add_word(piece, (len(piece), score))
@@ -49,7 +56,7 @@ class _Counter(dict):
             for at in range(done, upto):
                 if text[at] not in self.single and best[at] + self.unknown > best[at + 1]:
                     best[at + 1] = best[at] + self.unknown
-                    count[at + 1] = count[at] + (not unknown[at])
+                    count[at + 1] = count[at] + (len(text[at].encode()) if self.spells_bytes else not unknown[at])
                     unknown[at + 1] = True
 
         # Matches come by their last character, and the longest first. Only a higher score replaces one
@@ -82,7 +89,8 @@ def token_count(text: Column | str, pieces: dict[str, float]) -> Column:
 
     The text gets a space in front unless it starts with one, and is cut before every space, which the
     pieces write as a low line. Each part is cut into the pieces with the highest sum of scores. A
-    character that no piece covers costs ten more than the worst piece, and neighbours of this kind are one token.
+    character that no piece covers costs ten more than the worst piece. If `pieces` has all 256 byte pieces, "<0x00>" to
+    "<0xFF>", such a character is one token for each of its UTF-8 bytes; otherwise neighbours of this kind are one token.
 
     One automaton finds all pieces at every place of a part. Only the best score and its number of
     tokens are carried along. Parts that occur again in a task are not counted anew.

@@ -46,7 +46,7 @@ def counted(spark, pieces, texts):
 
 
 def tokenized(pieces, texts):
-    exact = Tokenizer(models.Unigram([("<unk>", 0.0), *pieces.items()], unk_id=0, byte_fallback=False))
+    exact = Tokenizer(models.Unigram([("<unk>", 0.0), *pieces.items()], unk_id=0, byte_fallback="<0x00>" in pieces))
     exact.pre_tokenizer = pre_tokenizers.Metaspace(replacement="▁", prepend_scheme="always", split=True)
     return [len(exact.encode(t or "", add_special_tokens=False).tokens) for t in texts]
 
@@ -61,3 +61,11 @@ def test_token_counts_with_a_public_vocabulary(spark, small_dir):
     pieces = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), by_rank=True)
     texts = [r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").select(F.col("text")).collect()]
     assert counted(spark, pieces, texts) == tokenized(pieces, texts)
+
+
+def test_characters_without_a_piece_count_their_bytes(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    pieces = read_pieces(file, by_rank=True)
+    texts = ["one\n\ntwo", "\n\n", "🦩🧿", "a 🦩b\tc", "ᚠᛇᚻ ᛒᛦᚦ", "ꦲꦏ꧀ꦱꦫ", "x\u0301\u0489"]
+    assert counted(spark, pieces, texts) == tokenized(pieces, texts)
+    assert counted(spark, pieces, ["a", "a\n\n", "a🦩🧿"]) == [1, 3, 9]
