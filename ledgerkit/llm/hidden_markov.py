@@ -19,8 +19,7 @@ SPELLINGS = 256
 END = OWN_WORDS + SPELLINGS
 CLASSES = END + 1
 STRETCH = 512
-STRETCHES_AT_ONCE = 1000
-SAMPLE_DOCUMENTS, SAMPLE_ROUNDS = 2000, 12
+TOKENS_AT_ONCE = 500_000
 
 
 @dataclass
@@ -63,7 +62,7 @@ def word_ids(words: Words) -> np.ndarray:
     return (words.hashes & ~np.uint64(0xFF)) | (mixed(last << np.uint64(8) | before) & np.uint64(0xFF))
 
 
-def score_texts(documents: DataFrame, training: DataFrame, states: int = 6, passes: int = 2, id_column: str = "doc_id",
+def score_texts(documents: DataFrame, training: DataFrame, states: int = 6, passes: int = 14, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """Log probability of every text of `documents` under a model learnt from `training`.
 
@@ -74,9 +73,10 @@ def score_texts(documents: DataFrame, training: DataFrame, states: int = 6, pass
 
     Hidden states follow each other along the text and emit classes of words. Frequent words are
     classes of their own; the others are classed by their last two bytes. Within a class a word has its share
-    of the class's counts, so the probabilities of all texts add up to one. Every task sums the expected counts of its
-    texts, and Spark adds them up to the next model. Training cuts texts into stretches of 512 tokens;
-    the score runs over the whole text. The first model comes from rounds over a small sample.
+    of the class's counts, so the probabilities of all texts add up to one. Training starts from a random model and
+    goes `passes` times over all training texts, whose classes are stored once. Every task sums the expected counts
+    of its texts, and Spark adds them up to the next model. Training cuts texts into stretches of 512 tokens;
+    the score runs over the whole text.
 
     Words outside the 262,144 most frequent ones get their counts by a join.
     """
@@ -128,19 +128,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(training: DataFrame, counts: WordCounts, states: int, passes: int) -> HiddenMarkovModel:
-    plain = _plain(counts)
-    sample = [r.text for r in training.where("text is not null").limit(SAMPLE_DOCUMENTS).collect()]
-    stretches = [s for words in words_of(pa.array(sample, pa.string()), lower=True) for s in _stretches(words, plain)[0]]
     chance = np.random.default_rng(7)
-    weights = np.maximum(10.0 ** (plain.class_logs - plain.class_logs.max()), 1e-12)
+    weights = np.maximum(10.0 ** (counts.class_logs - counts.class_logs.max()), 1e-12)
     emits = weights * chance.lognormal(0, 0.5, (states, CLASSES))
     steps = np.full((states, states), 0.02 / max(1, states - 1)) + np.eye(states) * (0.98 - 0.02 / max(1, states - 1))
     model = HiddenMarkovModel(np.full(states, 1 / states), steps, emits / emits.sum(axis=1, keepdims=True))
-    if stretches:
-        for _ in range(SAMPLE_ROUNDS):
-            model = _next_model(expected_counts(stretches, model), weights, states)
-    for _ in range(passes if counts.texts else 0):
-        sums = (training.mapInArrow(_expect(plain, model), "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas())
+    if not counts.texts or not passes:
+        return model
+    stretches = training.mapInArrow(_stretches(_plain(counts)), "classes binary").checkpoint()
+    for _ in range(passes):
+        sums = stretches.mapInArrow(_expect(model), "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
         total = np.zeros(states * (1 + states + CLASSES))
         total[sums["place"]] = sums["value"]
         model = _next_model(total, weights, states)
@@ -155,56 +152,66 @@ def _next_model(total: np.ndarray, weights: np.ndarray, states: int) -> HiddenMa
     return HiddenMarkovModel(first / first.sum(), steps / steps.sum(axis=1, keepdims=True), emits / emits.sum(axis=1, keepdims=True))
 
 
-def _stretches(words: Words, counts: WordCounts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Classes of the tokens of each text, ends included, cut into stretches; and classes and counts of the words."""
-    classes, n = counts.classes_of(word_ids(words))
-    texts = np.insert(classes, words.offsets[1:], END)
-    bounds = words.offsets + np.arange(len(words) + 1)
-    return [texts[a : min(a + STRETCH, end)] for start, end in zip(bounds, bounds[1:]) for a in range(start, end, STRETCH)], classes, n
-
-
-def expected_counts(stretches: list[np.ndarray], model: HiddenMarkovModel) -> np.ndarray:
-    """Expected first states, steps and emissions of all stretches, as one vector."""
-    states = len(model.first)
-    longest = max(map(len, stretches))
-    tokens = np.full((longest, len(stretches)), CLASSES)
-    for i, stretch in enumerate(stretches):
-        tokens[: len(stretch), i] = stretch
-    # A place after the end is certain under every state, and so changes nothing before it.
-    table = np.vstack([model.emits.T, np.ones(states)]).astype(np.float32)
-    seen, steps = table[tokens], model.steps.astype(np.float32)
-    ahead, scale = np.empty_like(seen), np.empty((longest, len(stretches), 1), np.float32)
-    state = np.broadcast_to(model.first.astype(np.float32), seen[0].shape)
-    for t in range(longest):
-        state = (state @ steps if t else state) * seen[t]
-        scale[t] = state.sum(axis=1, keepdims=True)
-        state = state / scale[t]
-        ahead[t] = state
-    back, moves = np.ones_like(seen[0]), np.zeros((states, states))
-    real = tokens < CLASSES
-    for t in range(longest - 1, -1, -1):
-        later = back * seen[t] / scale[t]
-        ahead[t] *= back
+def _stretches(counts: WordCounts):
+    """Classes of the tokens of each text, ends included, cut into stretches of 16-bit numbers."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in words_of(batch.column(0), lower=True):
+                classes = np.insert(counts.classes_of(word_ids(words))[0], words.offsets[1:], END).astype(np.int16)
+                bounds = words.offsets + np.arange(len(words) + 1)
+                cuts = np.concatenate([*(np.arange(a, b, STRETCH) for a, b in zip(bounds, bounds[1:])), bounds[-1:]])
+                buffers = [None, pa.py_buffer((2 * cuts).astype(np.int32)), pa.py_buffer(classes)]
+                yield pa.record_batch([pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)], ["classes"])
+
+    return run
+
+
+def expected_counts(classes: np.ndarray, lengths: np.ndarray, model: HiddenMarkovModel) -> np.ndarray:
+    """Expected first states, steps and emissions of stretches that lie one after the other, as one vector."""
+    order = np.argsort(-lengths, kind="stable")
+    starts, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
+    # Tokens are put in order of their place in the stretch; the longest stretches come first at each place.
+    left = np.searchsorted(-lengths, -np.arange(lengths[0]), "left")
+    edges = np.concatenate([[0], np.cumsum(left)])
+    tokens = classes[np.concatenate([starts[:n] + t for t, n in enumerate(left)])].astype(np.intp)
+    steps = model.steps.astype(np.float32)
+    seen = np.stack([row[tokens] for row in model.emits.astype(np.float32)])
+    ahead = np.empty_like(seen)
+    state = model.first.astype(np.float32)[:, None]
+    for t, n in enumerate(left):
+        now = seen[:, edges[t] : edges[t + 1]]
+        state = (steps.T @ state[:, :n] if t else state) * now
+        scale = 1 / state.sum(axis=0)
+        state *= scale
+        now *= scale
+        ahead[:, edges[t] : edges[t + 1]] = state
+    back, moves = np.ones((len(steps), len(lengths)), np.float32), np.zeros(steps.shape)
+    for t in range(len(left) - 1, -1, -1):
+        n = left[t]
+        here = slice(edges[t], edges[t + 1])
+        later = back[:, :n] * seen[:, here]
+        ahead[:, here] *= back[:, :n]
         if t:
-            before = ahead[t - 1]
-            moves += (before * real[t][:, None]).T.astype(np.float64) @ later
-            back = later @ steps.T
-    held, at = ahead[real], tokens[real]
-    emits = [np.bincount(at, held[:, k], CLASSES) for k in range(states)]
-    return np.concatenate([ahead[0].sum(axis=0), (moves * model.steps).ravel(), *emits])
+            moves += ahead[:, edges[t - 1] : edges[t - 1] + n] @ later.T
+            back[:, :n] = steps @ later
+    emits = [np.bincount(tokens, row, CLASSES) for row in ahead]
+    return np.concatenate([ahead[:, : left[0]].sum(axis=1), (moves * model.steps).ravel(), *emits])
 
 
-def _expect(counts: WordCounts, model: HiddenMarkovModel):
+def _expect(model: HiddenMarkovModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, held = np.zeros(len(model.first) * (1 + len(model.first) + CLASSES)), []
+        total, classes, lengths, held = np.zeros(len(model.first) * (1 + len(model.first) + CLASSES)), [], [], 0
         for batch in batches:
-            for words in words_of(batch.column(0), lower=True):
-                held += _stretches(words, counts)[0]
-                if len(held) > STRETCHES_AT_ONCE:
-                    total += expected_counts(held, model)
-                    held = []
+            column = batch.column(0)
+            bounds = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1] // 2
+            classes.append(np.frombuffer(column.buffers()[2], np.int16)[bounds[0] : bounds[-1]])
+            lengths.append(np.diff(bounds))
+            held += len(classes[-1])
+            if held > TOKENS_AT_ONCE:
+                total += expected_counts(np.concatenate(classes), np.concatenate(lengths), model)
+                classes, lengths, held = [], [], 0
         if held:
-            total += expected_counts(held, model)
+            total += expected_counts(np.concatenate(classes), np.concatenate(lengths), model)
         at = np.flatnonzero(total)
         if len(at):
             yield pa.record_batch([pa.array(at.astype(np.int32)), pa.array(total[at])], ["place", "value"])

@@ -135,6 +135,15 @@ def test_hidden_markov_scores_are_probabilities(spark, documents):
     assert score_texts(documents.limit(0), train.limit(0)).count() == 0
 
 
+def test_hidden_markov_model_does_not_depend_on_the_order_of_the_texts(spark):
+    texts = [" ".join(f"{'ab'[i < 2200]}{i * j % 37}" for j in range(1, 9)) for i in range(4400)]
+    rows = [(i, text) for i, text in enumerate(texts)]
+    one, other = (score_texts(spark.createDataFrame(rows[::600], "doc_id long, text string"), spark.createDataFrame(order, "doc_id long, text string"), states=2)
+                  for order in (rows, rows[::-1]))
+    pairs = one.select("doc_id", "score").join(other.select("doc_id", F.col("score").alias("again")), "doc_id").collect()
+    assert len(pairs) == 8 and all(math.isclose(r.score, r.again, rel_tol=1e-4) for r in pairs), pairs
+
+
 def test_membership_marks_miss_no_key(spark):
     rows = spark.range(2000).select(F.xxhash64("id").alias("key"), "id")
     keys = rows.where("id % 50 = 0").select("key")
