@@ -38,6 +38,14 @@ def near_copy_groups(documents: DataFrame, shingle: int = 5, percent: int = 80,
     rarest of all runs in front picks the pairs to compare. Only links that join two parts of a
     family leave a task, never all pairs.
     """
+    found = _grouped(documents, shingle, percent, id_column, text_column)
+    least = found.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))
+    return found.join(least, "root", "left").select(
+        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
+
+
+def _grouped(documents: DataFrame, shingle: int, percent: int, id_column: str, text_column: str) -> DataFrame:
+    """Per row the hash `key` of id and text, the id, the size `n` of its set, and the `root` of its group or null."""
     send_texts_in_small_batches(documents.sparkSession)
     texts = documents.select(F.xxhash64(id_column, text_column).alias("key"), F.col(id_column).alias("id"),
                              F.col(text_column).alias("text"))
@@ -49,25 +57,23 @@ def near_copy_groups(documents: DataFrame, shingle: int = 5, percent: int = 80,
     families = _families(texts, alike.select(F.col("first").alias("key")), shingle, percent)
     links = _verified(texts, families, sets, shingle, percent).union(copies)
     roots = connected(links)
-    found = texts.select("key", "id").join(sets.select("key", "n").distinct(), "key").join(
+    return texts.select("key", "id").join(sets.select("key", "n").distinct(), "key").join(
         roots.withColumnRenamed("node", "key"), "key", "left").checkpoint()
-    least = found.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))
-    return found.join(least, "root", "left").select(
-        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
 
 
 def keep_one_of_each_group(documents: DataFrame, shingle: int = 5, percent: int = 80, id_column: str = "doc_id",
                            text_column: str = "text") -> DataFrame:
     """The documents without near copies: of each group the one with the smallest id stays.
 
-    Rows that repeat an id in a group stay once. Rows without an id or without words all stay.
+    Rows that repeat an id in a group, or both id and text, stay once. Different texts under one id are
+    judged each for itself. Rows without an id or without words all stay.
     """
-    groups = near_copy_groups(documents, shingle, percent, id_column, text_column)
-    own = groups.where(F.col(id_column).isNotNull() & (F.col("n_shingles") > 0)).select(
-        F.xxhash64(id_column).alias("key"), (F.col("component_id") < F.col(id_column)).alias("gone"))
+    found = _grouped(documents, shingle, percent, id_column, text_column).where("id is not null and n > 0")
+    first = found.where("root is not null").groupBy("root").agg(F.min(F.struct("id", "key")).alias("first"))
+    own = found.join(first, "root", "left").select("key", F.coalesce(F.col("first.key") != F.col("key"), F.lit(False)).alias("gone"))
     copies = own.groupBy("key").agg(F.max("gone").alias("gone"), F.count("*").alias("n")).where("gone or n > 1").checkpoint()
     # Most documents have no copy and are never shuffled.
-    marked = mark_members(documents.select(F.xxhash64(id_column).alias("key"), F.struct("*").alias("row")), copies)
+    marked = mark_members(documents.select(F.xxhash64(id_column, text_column).alias("key"), F.struct("*").alias("row")), copies)
     rest = marked.where("worth").join(copies, "key", "left").where("gone is null or not gone").checkpoint()
     once = rest.where("not gone").dropDuplicates(["key"])
     return marked.where("not worth").select("row.*").union(rest.where("gone is null").select("row.*")).union(once.select("row.*"))

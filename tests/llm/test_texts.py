@@ -58,6 +58,13 @@ def test_near_copy_groups(documents):
     assert near_copy_groups(documents.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_are_judged_each_for_itself(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(1, text("a")), (2, text("a")), (2, text("b")), (2, text("c")), (3, text("d")), (3, text("d") + " end"), (4, text("e")), (4, text("e")), (2, None)]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, (r.text or "-")[0]) for r in kept) == [(1, "a"), (2, "-"), (2, "b"), (2, "c"), (3, "d"), (4, "e")]
+
+
 def test_components_by_passes_equal_those_of_one_task(spark, monkeypatch):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 85), (7, 7), (100, 7)], "a long, b long")
     one = {tuple(r) for r in components.connected(links).collect()}
