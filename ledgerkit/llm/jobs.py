@@ -12,6 +12,7 @@ from ledgerkit.llm.hidden_markov import score_texts
 from ledgerkit.llm.languages import learn_languages
 from ledgerkit.llm.mixture import mix_sources
 from ledgerkit.llm.near_copies import near_copy_groups
+from ledgerkit.llm.periodic_runs import collapse_periodic_runs
 from ledgerkit.llm.quality_votes import quality_posterior
 from ledgerkit.llm.repeated_passages import remove_repeated_passages
 from ledgerkit.llm.routing import send_texts_in_small_batches
@@ -92,3 +93,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return captures.select(
         F.col("metadata.fields")["capture-id"].cast("long").alias("page_id"), "response.payload_bytes", "response.payload_digest",
         F.col("response.type").alias("record_type"), F.expr("try_cast(metadata.fields['first-capture-id'] as bigint)").alias("refers_to"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Periodic runs of each text: their number, the longest one, and digests of all runs and of the words left without them."""
+    found = collapse_periodic_runs(documents)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return (found.select("doc_id", "text", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), lines.alias("lines"))
+            .select("doc_id", "n_runs", (-F.col("longest.before")).alias("start"), "longest.length", (-F.col("longest.shorter")).alias("period"),
+                    F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+                    F.sha2("lines", 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256")))
