@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.benchmark_overlap import benchmark_overlaps
@@ -13,6 +13,7 @@ from ledgerkit.llm.languages import learn_languages
 from ledgerkit.llm.mixture import mix_sources
 from ledgerkit.llm.near_copies import near_copy_groups
 from ledgerkit.llm.periodic_runs import collapse_periodic_runs
+from ledgerkit.llm.personal_data import PATTERNS, sanitise
 from ledgerkit.llm.quality_votes import quality_posterior
 from ledgerkit.llm.repeated_passages import remove_repeated_passages
 from ledgerkit.llm.routing import send_texts_in_small_batches
@@ -105,3 +106,19 @@ def run_digests(documents: DataFrame) -> DataFrame:
             .select("doc_id", "n_runs", (-F.col("longest.before")).alias("start"), "longest.length", (-F.col("longest.shorter")).alias("period"),
                     F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
                     F.sha2("lines", 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256")))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of each document by kind, and all places that are replaced when it is sanitised."""
+    found = sanitise(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    base = F.filter("spans", lambda s: s["rank"] < len(PATTERNS))
+    return found.select("doc_id", *(_spans_of_kind(kind).alias(f"n_{kind}") for kind in PATTERNS),
+                        F.sha2(_joined_spans(base), 256).alias("base_sha256"), _joined_spans("spans").alias("spans"))
+
+
+def _spans_of_kind(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
+def _joined_spans(spans: Column | str) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
