@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.timeutil import utc_date
 from ledgerkit.labels import SILVER_AFTER, SILVER_BEFORE
-from ledgerkit.plans import build, ledger, quality, reports
+from ledgerkit.plans import build, gains, ledger, quality, reports
 from ledgerkit.plans.ingest import ingest_quote_responses, quarantine_customer_documents
 from ledgerkit.sources import quotes
 from ledgerkit.sources.inputs import INPUT_TABLES, Inputs
@@ -404,3 +404,10 @@ def customer_statement(spark: SparkSession, folder: str) -> DataFrame:
     i = _inputs(spark, folder)
     valued = ledger.gold_transactions(i.trades, ledger.silver_prices(i.price_ticks), closed="right")
     return reports.customer_statement(build.latest_rows(i.account_holders, "customer_id", "last_update"), valued)
+
+
+def realised_gains_by_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost, proceeds and gain of each BTC sale, with the customer's earliest purchases used up first."""
+    i = _inputs(spark, folder)
+    trades = reports.latest_trade_version(i.trades)
+    return gains.realised_gains(ledger.gold_transactions(trades, ledger.silver_prices(i.price_ticks), closed="right"))
