@@ -411,3 +411,9 @@ def realised_gains_by_sale(spark: SparkSession, folder: str) -> DataFrame:
     i = _inputs(spark, folder)
     trades = reports.latest_trade_version(i.trades)
     return gains.realised_gains(ledger.gold_transactions(trades, ledger.silver_prices(i.price_ticks), closed="right"))
+
+
+def gold_price_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold trades valued at a quote of another pair or a faulty price, with their value at a sound one."""
+    i = _inputs(spark, folder)
+    return quality.gold_price_audit(ledger.silver_transactions(i.trades), i.price_ticks)

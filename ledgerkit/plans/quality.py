@@ -16,10 +16,11 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.money import round_cents
+from ledgerkit.functions.money import round_cents, signed_usd_value
+from ledgerkit.functions.timeutil import utc_date
 from ledgerkit.labels import BUY, SELL
 from ledgerkit.operators.intervals import match_ticks
-from ledgerkit.plans.ledger import silver_customers
+from ledgerkit.plans.ledger import GOLD_TRANSACTIONS_RIGHT_CLOSED_SQL, gold_transactions, silver_customers
 
 # An e-mail is local@domain: exactly one '@', both parts non-empty, no white space.
 EMAIL_PATTERN = r"^(?U)[^@\s]+@[^@\s]+\z"
@@ -369,3 +370,51 @@ m AS (SELECT transaction_id, transaction_date, usd_value,
 SELECT transaction_id, transaction_date, usd_value, priced_usd, (usd_value - priced_usd) / priced_usd AS deviation
 FROM m WHERE priced_usd > 0 AND abs(usd_value - priced_usd) / priced_usd > 0.05
 """
+
+
+def sound_ticks(ticks: DataFrame) -> DataFrame:
+    """BTC/USD ticks whose amount is between half and twice the exact median of their UTC day.
+
+    Case and spaces of the pair don't matter.  Ticks without a time or with an amount that is not positive are left out.
+    """
+    pair = (F.lower(F.trim("base")) == "btc") & (F.lower(F.trim("currency")) == "usd")
+    quoted = ticks.where(pair & F.col("datetime").isNotNull() & (F.col("amount") > 0)).withColumn("_day", utc_date("datetime"))
+    medians = quoted.groupBy("_day").agg(F.median("amount").alias("_median"))
+    return (quoted.join(medians, "_day").where((2 * F.col("amount").cast("double") >= F.col("_median")) & (F.col("amount") <= 2 * F.col("_median")))
+            .select(*ticks.columns))
+
+
+def gold_price_audit(trades: DataFrame, ticks: DataFrame, buy: str = BUY) -> DataFrame:
+    """Valued trades whose value differs from the one at the next sound BTC/USD tick, with both values.
+
+    ``trades`` are valued at the next tick of any pair, as in gold transactions with right-closed ranges.
+    """
+    valued = gold_transactions(trades, ticks, closed="right", buy=buy)
+    times = trades.select("transaction_date").where("transaction_date is not null").distinct()
+    sound = match_ticks(times, sound_ticks(ticks), closed="right").select(
+        F.col("p.transaction_date").alias("transaction_date"), F.col("i.amount").alias("_sound"))
+    compared = valued.join(sound, "transaction_date", "left").withColumn(
+        "sound_value_in_usd", signed_usd_value(F.col("transaction_type"), F.col("btc_amount"), F.col("_sound"), buy))
+    value, at_sound = F.col("transaction_value_in_usd"), F.col("sound_value_in_usd")
+    return compared.where(~value.eqNullSafe(at_sound)).select(
+        "transaction_id", "customer_id", "transaction_date", "transaction_value_in_usd", "sound_value_in_usd",
+        F.round(value - at_sound, 2).alias("difference_in_usd"))
+
+
+GOLD_PRICE_AUDIT_SQL = """
+WITH g AS (""" + GOLD_TRANSACTIONS_RIGHT_CLOSED_SQL + """),
+q AS (SELECT amount, datetime, CAST(timezone('UTC', datetime) AS DATE) AS day FROM price_ticks
+      WHERE lower(trim(base)) = 'btc' AND lower(trim(currency)) = 'usd' AND datetime IS NOT NULL AND amount > 0),
+m AS (SELECT day, median(CAST(amount AS DOUBLE)) AS mid FROM q GROUP BY day),
+s AS (SELECT amount, datetime, LAG(datetime) OVER (ORDER BY datetime, amount) AS prev FROM q JOIN m USING (day)
+      WHERE amount >= mid / 2 AND amount <= 2 * mid),
+d AS (SELECT DISTINCT transaction_date FROM g),
+a AS (SELECT d.transaction_date, s.amount FROM d JOIN s ON d.transaction_date > s.prev AND d.transaction_date <= s.datetime
+      UNION ALL SELECT d.transaction_date, s.amount FROM d JOIN s ON s.prev IS NULL AND d.transaction_date = s.datetime),
+v AS (SELECT g.*, CAST(round(CAST(CAST(g.btc_amount * a.amount * CASE WHEN g.transaction_type = 'compra' THEN -1 ELSE 1 END AS VARCHAR)
+                             AS DECIMAL(38, 18)), 2) AS DOUBLE) AS sound_value_in_usd
+      FROM g LEFT JOIN a ON g.transaction_date = a.transaction_date)
+SELECT transaction_id, customer_id, transaction_date, transaction_value_in_usd, sound_value_in_usd,
+       round(transaction_value_in_usd - sound_value_in_usd, 2) AS difference_in_usd
+FROM v WHERE transaction_value_in_usd IS DISTINCT FROM sound_value_in_usd
+"""
