@@ -71,21 +71,25 @@ class LanguageFilters:
 
 
 def learn_languages(documents: DataFrame, text_column: str = "text", lang_column: str = "lang",
-                    least_share: float = 2e-5, least_ratio: float = 0.3, slots: int = 1 << 20) -> LanguageFilters:
+                    least_share: float = 2e-5, least_ratio: float = 0.3, prior: int = 100_000,
+                    slots: int = 1 << 20) -> LanguageFilters:
     """Filters learnt from every document with a text and a language.
 
     A language has an n-gram (four bytes of letters, with other characters as one space) if it makes
     up `least_share` of the language's n-grams and at least `least_ratio` of the largest such share in
-    any language. So no language has more than 1 / `least_share` n-grams, and the result has a fixed
-    size, whatever the input. An empty table gives filters without languages.
+    any language. For this comparison `prior` n-grams are added to the total of each language. So the few
+    texts under a rare or mistaken label, whose words make up large shares of it, neither take n-grams from a large
+    language nor keep those that they have in common with it. No language has more than 1 / `least_share` n-grams, and the result has a fixed
+    size for each language. An empty table gives filters without languages.
     """
     counts = (documents.where(F.col(text_column).isNotNull() & F.col(lang_column).isNotNull())
               .select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text"))
               .mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint())
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    shares = counts.join(totals, "lang").select("lang", "gram", (F.col("n") / F.col("total")).alias("share"))
-    most = shares.groupBy("gram").agg(F.max("share").alias("most"))
-    held = (shares.where(F.col("share") >= least_share).join(most, "gram").where(F.col("share") >= least_ratio * F.col("most"))
+    shares = counts.join(totals, "lang").select("lang", "gram", (F.col("n") / F.col("total")).alias("share"),
+                                              (F.col("n") / (F.col("total") + prior)).alias("sure"))
+    most = shares.groupBy("gram").agg(F.max("sure").alias("most"))
+    held = (shares.where(F.col("share") >= least_share).join(most, "gram").where(F.col("sure") >= least_ratio * F.col("most"))
             .groupBy("lang").agg(F.collect_list("gram").alias("grams")).orderBy("lang").collect())
     bits = np.zeros((slots, max(1, -(-len(held) // 8))), np.uint8)
     for i, row in enumerate(held):
