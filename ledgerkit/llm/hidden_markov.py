@@ -78,7 +78,7 @@ def score_texts(documents: DataFrame, training: DataFrame, states: int = 6, pass
     of its texts, and Spark adds them up to the next model. Training cuts texts into stretches of 512 tokens;
     the score runs over the whole text.
 
-    Words outside the 262,144 most frequent ones get their counts by a join.
+    Words outside the most frequent ones, 262,144 at most, get their counts by a join.
     """
     training = training.select(F.col(text_column).alias("text"))
     counts = count_words(training)
@@ -99,7 +99,7 @@ def count_words(training: DataFrame) -> WordCounts:
     table = training.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     texts = training.count()
     words, distinct = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = table.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toPandas()
+    top = _most_frequent(table).toPandas().sort_values(["n", "word"], ascending=[False, True])
     ids, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     classes = np.where(np.arange(len(ids)) < OWN_WORDS, np.arange(len(ids)), OWN_WORDS + (ids & np.uint64(0xFF)).astype(np.int64))
     sums = np.ones(CLASSES)
@@ -113,6 +113,18 @@ def count_words(training: DataFrame) -> WordCounts:
     return WordCounts(table, words + texts, distinct + (texts > 0), texts, ids[order], n[order], classes[order], np.log10(sums))
 
 
+def _most_frequent(table: DataFrame) -> DataFrame:
+    """The words above a count that at most `HEAD_WORDS` words reach, found from a histogram of some thousand steps."""
+    step = F.floor(64 * F.log2("n"))
+    least, held = 0, 0
+    for row in table.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect():
+        held += row.words
+        if held > HEAD_WORDS:
+            least = row.step + 1
+            break
+    return table.where(step >= least)
+
+
 def _plain(counts: WordCounts) -> WordCounts:
     """The counts without the table, to send to tasks."""
     return WordCounts(None, *(getattr(counts, name) for name in list(WordCounts.__dataclass_fields__)[1:]))
