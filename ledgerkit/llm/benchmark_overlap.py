@@ -15,6 +15,11 @@ from ledgerkit.llm.textwords import Words, mixed, words_of
 #: Word positions that a seed compares; it ignores those between. Together they hit every stretch of
 #: 15 words of which 3 were replaced.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
+#: Masks for items of fewer words, of which a fifth may be replaced: those under ten words keep one half as it
+#: was, those under 15 one third. Each mask serves items from so many words on, up to the next.
+SHORT_MASKS = {1: (0,), 2: (0, 1), 6: (0, 1, 2)}
+_ALL_MASKS = (*MASKS, *SHORT_MASKS.values())
+_FULL_LENGTH = 15
 BLOCK_BYTES = 8 << 20
 _FACTORS = mixed(np.arange(101, 106, dtype=np.uint64)) | np.uint64(1)
 _FILTER_BITS = 22
@@ -30,7 +35,9 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, span: int = 1
     whole length. Returns for each document, item and alignment the document's id, the item's id,
     `first_word` and `n_words` of the overlap in the document, and `n_equal`, the words that agree.
 
-    Null or empty texts overlap with nothing, nor do items of fewer than five words. Repeated rows
+    Null or empty texts overlap with nothing. With the default `span` and `percent` no overlap of an item is missed,
+    however short; under five words all must agree. Each use of a short item's word pairs or triples is compared, so a benchmark
+    with many items of a few common words takes longer. Repeated rows
     are reported each. Empty tables give an empty result.
 
     The items are sent to the executors in blocks of a fixed size. Every position of every document
@@ -48,7 +55,10 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, span: int = 1
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, span: int = 15, percent: int = 80,
                       text_column: str = "text", item_column: str = "item_id", item_text: str = "text") -> DataFrame:
-    """The documents that overlap with no benchmark item; rows and columns as in `documents`."""
+    """The documents that overlap with no benchmark item; rows and columns as in `documents`.
+
+    Documents with a null or empty text stay, and without any items all do.
+    """
     for _, search in _searches(benchmark, span, percent, item_column, item_text):
         documents = documents.where(F.size(search(text_column)) == 0)
     return documents
@@ -67,32 +77,46 @@ def _searches(benchmark: DataFrame, span: int, percent: int, item_column: str, i
         yield ids, _search(index, span, percent)
 
 
-def seeds(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each mask, the first words it fits at within one text, and the hashes of the words it compares."""
+def seeds(words: Words, masks: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each mask its number, the first words it fits at within one text, and the hashes of the words it compares."""
     left = np.repeat(words.offsets[1:], np.diff(words.offsets))
-    for number, mask in enumerate(MASKS):
+    for number in masks:
+        mask = _ALL_MASKS[number]
         n = max(0, len(left) - mask[-1])
         first = np.flatnonzero(np.arange(n) + mask[-1] < left[:n])
         total = np.full(len(first), number, np.uint64)
         for at, factor in zip(mask, _FACTORS):
             total += words.hashes[first + at] * factor
-        yield first, mixed(total)
+        yield number, first, mixed(total)
+
+
+def _serves(number: int, lengths: np.ndarray) -> np.ndarray:
+    """Whether a mask is one of those for items of these lengths."""
+    if number < len(MASKS):
+        return lengths >= _FULL_LENGTH
+    starts = [*SHORT_MASKS, _FULL_LENGTH]
+    at = number - len(MASKS)
+    return (lengths >= starts[at]) & (lengths < starts[at + 1])
 
 
 def _index(texts: list[str]) -> dict:
-    hashes, items, places, held = [], [], [], []
+    hashes, items, places, held, masks = [], [], [], [], set()
     for words in words_of(pa.array(texts, pa.string()), lower=True):
         held += [words.hashes[a:b] for a, b in zip(words.offsets, words.offsets[1:])]
-        for first, found in seeds(words):
-            hashes.append(found)
-            items.append(words.first + words.text_of[first])
-            places.append(first - words.offsets[words.text_of[first]])
+        for number, first, found in seeds(words, list(range(len(_ALL_MASKS)))):
+            text = words.text_of[first]
+            served = _serves(number, np.diff(words.offsets)[text])
+            if served.any():
+                masks.add(number)
+            hashes.append(found[served])
+            items.append((words.first + text)[served])
+            places.append((first - words.offsets[text])[served])
     joined = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
     order = np.argsort(joined)
     likely = np.zeros(1 << _FILTER_BITS, bool)
     likely[joined >> np.uint64(64 - _FILTER_BITS)] = True
     pick = lambda parts: np.concatenate(parts)[order] if parts else np.zeros(0, np.int64)
-    return {"hashes": joined[order], "items": pick(items), "places": pick(places), "words": held, "likely": likely}
+    return {"hashes": joined[order], "items": pick(items), "places": pick(places), "words": held, "likely": likely, "masks": sorted(masks)}
 
 
 def _search(shared, span: int, percent: int):
@@ -111,8 +135,8 @@ def _search(shared, span: int, percent: int):
 
 def _alignments(words: Words, index: dict) -> list[tuple[int, int, int]]:
     """Each text, item and start of the item in the text that a seed points to, once."""
-    found = []
-    for first, hashes in seeds(words):
+    found = [np.zeros((0, 3), np.int64)]
+    for _, first, hashes in seeds(words, index["masks"]):
         likely = index["likely"][hashes >> np.uint64(64 - _FILTER_BITS)]
         first, hashes = first[likely], hashes[likely]
         low, high = (np.searchsorted(index["hashes"], hashes, side) for side in ("left", "right"))

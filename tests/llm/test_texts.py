@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 from text_rows import words
 from pyspark.sql import functions as F
 
-from ledgerkit.llm import components
+from ledgerkit.llm import components, hidden_markov
 from ledgerkit.llm.benchmark_overlap import benchmark_overlaps, without_benchmark
 from ledgerkit.llm.hidden_markov import score_texts
 from ledgerkit.llm.languages import learn_languages
@@ -87,6 +88,22 @@ def test_benchmark_overlaps(spark):
     assert benchmark_overlaps(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_whatever_words_changed(spark):
+    rows, items = [], []
+    for n in range(1, 17):
+        item = [f"i{n}w{k}" for k in range(n)]
+        items.append((n, " ".join(item)))
+        for gone in (c for size in range(5) for c in combinations(range(n), size)):
+            if 5 * (n - len(gone)) >= 4 * n or len(gone) == n // 5 + 1:
+                rows.append((n, 5 * (n - len(gone)) >= 4 * n, "x y " + " ".join("z" if k in gone else w for k, w in enumerate(item)) + " v"))
+    docs = spark.createDataFrame([(i, r[2]) for i, r in enumerate(rows)], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_overlaps(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    # From 16 words on, 15 in a row count, so more changes can be allowed than a fifth of all words.
+    short = [(i, n, close) for i, (n, close, _) in enumerate(rows) if n < 16]
+    assert {(i, n) for i, n, close in short if close} == {(i, n) for i, n in found if n < 16}
+    assert len(short) > 1500
+
+
 def test_quality_figures_and_votes(documents):
     judged = quality_posterior(documents)
     for r in judged.join(documents.select("doc_id", "text"), "doc_id").where("doc_id not in (12, 14)").collect():
@@ -125,6 +142,22 @@ def test_languages(spark):
     assert learn_languages(spark.createDataFrame([], "lang string, text string")).predict(asked).where("lang_pred = 'und'").count() == 5
 
 
+def test_languages_withstand_wrong_labels(spark, text_folder):
+    documents = spark.read.parquet(f"{text_folder}/documents.parquet").select("doc_id", "text", "lang").where("lang is not null")
+    wrong = [r.doc_id for r in documents.where("lang = 'en' and length(text) > 200").orderBy("doc_id").limit(20).collect()]
+    labelled = documents.withColumn("lang", F.when(F.col("doc_id").isin(wrong), F.concat(F.lit("q"), F.col("doc_id").cast("string"))).otherwise(F.col("lang")))
+    judged = learn_languages(labelled).predict(documents.where(~F.col("doc_id").isin(wrong)))
+    right = judged.where("lang_pred <> 'und'").groupBy("lang").agg(F.avg(F.expr("cast(lang = lang_pred as int)")).alias("right")).collect()
+    assert len(right) > 1 and all(r.right >= 0.95 for r in right), right
+
+
+def test_most_frequent_words_are_found_from_a_histogram(spark, monkeypatch):
+    table = spark.createDataFrame([(i, n) for i, n in enumerate([1] * 50 + [2] * 20 + [3] * 5 + [90, 10**12, 10**12])], "word long, n long")
+    for most, held in ((100, 78), (78, 78), (77, 28), (10, 8), (7, 3), (1, 0)):
+        monkeypatch.setattr(hidden_markov, "HEAD_WORDS", most)
+        assert hidden_markov._most_frequent(table).count() == held
+
+
 def test_hidden_markov_scores_are_probabilities(spark, documents):
     train = documents.where("doc_id <> 8")
     tokens = [[*lower(r.text), None] for r in train.collect()]

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
@@ -26,3 +27,8 @@ def documents(spark):
             (10, text(3000), "a"), (11, "x " * 80, None), (12, text(200), "c"), (12, None, "c"), (13, "ähnlich ünd Größe " * 3, "b"), (14, text(70), "b")]
     rows.append(rows[-1])
     return spark.createDataFrame([(*r, i, "k") for i, r in enumerate(rows)], "doc_id long, text string, source string, n_words int, key string")
+
+
+@pytest.fixture(scope="session")
+def text_folder():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
