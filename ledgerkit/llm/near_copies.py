@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.components import connected
-from ledgerkit.llm.routing import bucket_count, bucket_slices, gathered, mark_members, send_texts_in_small_batches
+from ledgerkit.llm.routing import bucket_count, bucket_slices, gathered, mark_members, returning_memory, send_texts_in_small_batches
 from ledgerkit.llm.textwords import Words, mixed, words_of
 
 _LOW = np.uint64((1 << 30) - 1)
-_FLUSH = 750_000
+_FLUSH = 500_000
 TILE_SHINGLES = 1_000_000
 TILE_SETS = 8192
 
@@ -113,8 +113,8 @@ def _summaries(shingle: int):
 def _families(texts: DataFrame, kept: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Family of every document in `kept` that shares first runs with others under both orders."""
     buckets = bucket_count(texts.sparkSession)
-    shared = (texts.select("key", "text").mapInArrow(_leading(shingle, percent, buckets), "bucket int, runs binary, texts binary, keys binary")
-              .repartition("bucket").mapInArrow(_shared, "key long, second boolean, run long, n int, room int"))
+    shared = (texts.select("key", "text").mapInArrow(returning_memory(_leading(shingle, percent, buckets)), "bucket int, runs binary, texts binary, keys binary")
+              .repartition("bucket").mapInArrow(returning_memory(_shared), "key long, second boolean, run long, n int, room int"))
     place = Window.partitionBy("key", "second").orderBy("n", "run")
     held = F.count("*").over(Window.partitionBy("key", "second"))
     leading = (shared.join(kept, "key", "left_semi").withColumn("held", held).withColumn("place", F.row_number().over(place))
@@ -212,7 +212,7 @@ def _verified(texts: DataFrame, families: DataFrame, sets: DataFrame, shingle: i
         "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tiles = tiles.select("key", "family", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     held = mark_members(texts, families).where("worth").select("key", "text").dropDuplicates(["key"]).join(families.select("key"), "key")
-    return (held.mapInArrow(_runs(shingle), "key long, runs binary").join(tiles, "key")
+    return (held.mapInArrow(returning_memory(_runs(shingle)), "key long, runs binary").join(tiles, "key")
             .groupBy("family", "low", "high").applyInArrow(_compared(percent), "a long, b long"))
 
 

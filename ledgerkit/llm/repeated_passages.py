@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.routing import bucket_count, bucket_of, bucket_slices, gathered, mark_members, send_texts_in_small_batches
+from ledgerkit.llm.routing import bucket_count, bucket_of, bucket_slices, gathered, mark_members, returning_memory, send_texts_in_small_batches
 from ledgerkit.llm.textwords import words_of
 
 _PRINT = np.uint32((1 << 30) - 1)
 _ANCHOR, _TWICE = np.uint32(1 << 30), np.uint32(1 << 31)
-_FLUSH = 1_500_000
+_FLUSH = 750_000
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 35, id_column: str = "doc_id",
@@ -60,13 +60,13 @@ def passages(texts: DataFrame, window: int) -> DataFrame:
     groups = same.groupBy("h", "g").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = same.join(groups, ["h", "g"]).select("key", (F.col("key") == F.col("first")).alias("first")).distinct().checkpoint()
 
-    shared = (texts.select("text").mapInArrow(_probes(block, buckets), "bucket int, prints binary")
-              .repartition("bucket").mapInArrow(_matched, "print long"))
-    hits = (texts.mapInArrow(_anchors(block, buckets), "key long, place int, print long")
+    shared = (texts.select("text").mapInArrow(returning_memory(_probes(block, buckets)), "bucket int, prints binary")
+              .repartition("bucket").mapInArrow(returning_memory(_matched), "print long"))
+    hits = (texts.mapInArrow(returning_memory(_anchors(block, buckets)), "key long, place int, print long")
             .join(shared, "print", "left_semi").join(copies.where("not first"), "key", "left_anti")
             .groupBy("key").agg(F.collect_set("place").alias("places")).checkpoint())
     windows = (mark_members(texts, hits).where("worth").drop("worth").dropDuplicates(["key"]).join(hits, "key")
-               .mapInArrow(_windows(window, block), "key long, start int, hash long"))
+               .mapInArrow(returning_memory(_windows(window, block)), "key long, start int, hash long"))
     twice = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     edges = (windows.join(twice, "hash").groupBy("key").agg(F.sort_array(F.collect_list("start")).alias("starts"))
              .join(copies, "key", "left_anti").select("key", _merged(window)("starts").alias("edges")))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,21 @@ def gathered(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[
         yield found.popitem()
 
 
+def returning_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """`run`, with the memory that its task used given back to the system at the end.
+
+    Python workers stay alive for later tasks, and would hold it beside those of the JVM.
+    """
+    def frugal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return frugal
+
+
 def mark_members(rows: DataFrame, keys: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
     """`rows` with the boolean `worth`, true if the 64-bit `key` is in `keys`, and for few others while these are few.
 
