@@ -95,7 +95,7 @@ def _reject_constant(name: str):
 
 
 def _decoder() -> json.JSONDecoder:
-    return json.JSONDecoder(parse_constant=_reject_constant)
+    return json.JSONDecoder(parse_constant=_reject_constant, parse_int=str)
 
 
 def document_shape(content: str | None) -> str:

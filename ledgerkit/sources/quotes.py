@@ -55,6 +55,11 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
+def read_integer(digits: str) -> int | float:
+    """An integer of any length; Python reads only some thousand digits, and longer numbers are infinite as a double anyway."""
+    return int(digits) if len(digits) < 4000 else float(digits)
+
+
 def _text_field(value):
     """A field as text; half of a surrogate pair, which no text can hold, becomes the replacement character."""
     if isinstance(value, str):
@@ -67,7 +72,7 @@ def inspect_body(body: str | None) -> tuple[str, float | None, str | None, str |
     if body is None:
         return BAD_BODY, None, None, None
     try:
-        doc = json.loads(body, parse_constant=_reject_constant)
+        doc = json.loads(body, parse_constant=_reject_constant, parse_int=read_integer)
     except (ValueError, RecursionError):
         return BAD_BODY, None, None, None
     if not isinstance(doc, dict):

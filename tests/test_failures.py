@@ -65,3 +65,11 @@ def test_an_email_with_a_line_break_is_refused(spark):
 def test_a_customer_without_amounts_has_moved_nothing(spark):
     trades = spark.createDataFrame([("a", "compra", None)], "customer_id string, transaction_type string, btc_amount double")
     assert reports.net_btc_by_customer(trades).first().net_btc == 0.0
+
+
+def test_numbers_of_thousands_of_digits_are_valid_json():
+    # Bodies made up for the test.
+    long = "9" * 5000
+    assert quotes.inspect_body(f'{{"n": {long}, "data": {{"amount": "7.5", "base": "BTC", "currency": "USD"}}}}') == ("accepted", 7.5, "BTC", "USD")
+    assert quotes.inspect_body(f'{{"data": {{"amount": {long}, "base": "BTC", "currency": "USD"}}}}')[0] == "bad_amount"
+    assert files.document_shape(f'[{{"n": {long}}}]') == files.WELL_FORMED
