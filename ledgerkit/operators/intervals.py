@@ -14,48 +14,78 @@ by all ticks).  Both are replaced here by equi-joins on a time *bin*:
   each point its single bin, equi-joins on the bin and applies the exact range
   test.  A point lies in one bin, so no match is produced twice.
 
-The bin width is derived from tick density (about ``TICKS_PER_BIN`` ticks per
-bin) so the work per point stays constant as the data grows.  Intervals are
-disjoint apart from their end points, so the exploded rows number at most
-twice the ticks plus the bins.  A hot bin (an evening peak of trades) is an
+Bins follow the ticks' own distribution (:class:`TickBins`): each day gets
+one bin for every ``TICKS_PER_BIN`` ticks on it, so the work per point stays constant as
+the data grows, and a stray tick decades away doesn't widen the bins of all others.
+Intervals are disjoint apart from their end points, so the exploded rows number at most
+the ticks plus the bins.  A hot bin (an evening peak of trades) is an
 inner-join skew that adaptive execution splits.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.timeutil import MICROS_PER_HOUR, micros
+from ledgerkit.functions.timeutil import MICROS_PER_DAY, MICROS_PER_HOUR, micros
 
 TICKS_PER_BIN = 16
 BINS_PER_GROUP = 4096
+#: Stretches of time with a bin width of their own; each is one day in series of up to 179 years.
+MOST_STRETCHES = 65_536
 _BIN = "_time_bin"
 
 
-def choose_bin_micros(ticks: DataFrame, time_col: str = "datetime",
-                      ticks_per_bin: int = TICKS_PER_BIN) -> int:
-    """Bin width in microseconds holding about ``ticks_per_bin`` ticks on average.
+@dataclass(frozen=True)
+class TickBins:
+    """Numbered time bins of about equal tick counts.
 
-    Runs one global aggregate (count, min, max) over the tick times; only one
-    row reaches the driver.
+    The time from ``start`` on is cut into stretches of ``stretch`` microseconds.  ``first`` holds the
+    number of each stretch's first bin, and last the number of bins.  The bins of one stretch are equally wide.
     """
-    row = (ticks.where(F.col(time_col).isNotNull())
-           .agg(F.count(F.lit(1)).alias("n"),
-                F.min(micros(time_col)).alias("lo"),
-                F.max(micros(time_col)).alias("hi"))
-           .first())
-    n, lo, hi = row["n"], row["lo"], row["hi"]
-    if not n or lo is None or hi <= lo:
-        return MICROS_PER_HOUR
-    width = math.ceil((hi - lo) * ticks_per_bin / n)
-    return int(max(1, width))
 
-
-def time_bin(ts: Column, bin_micros: int) -> Column:
-    return F.floor(micros(ts) / F.lit(bin_micros))
+    start: int
+    stretch: int
+    first: tuple[int, ...]
+
+    @classmethod
+    def from_days(cls, ticks: dict[int, int], ticks_per_bin: int = TICKS_PER_BIN) -> TickBins:
+        """Bins for a series with ``ticks`` on each day, by day number since 1970."""
+        if not ticks:
+            return cls(0, MICROS_PER_DAY, (0,))
+        low, days = min(ticks), max(ticks) - min(ticks) + 1
+        length = math.ceil(days / MOST_STRETCHES)
+        held = [0] * math.ceil(days / length)
+        for day, n in ticks.items():
+            held[(day - low) // length] += n
+        return cls(low * MICROS_PER_DAY, length * MICROS_PER_DAY,
+                   tuple(accumulate((max(1, math.ceil(n / ticks_per_bin)) for n in held), initial=0)))
+
+    def of(self, ts: Column) -> Column:
+        """Number of the bin holding ``ts``; NULL outside the days of the series."""
+        # A constant array, looked up by position: no join and no search.
+        first = F.split(F.lit(",".join(map(str, self.first))), ",").cast("array<bigint>")
+        since = micros(ts) - F.lit(self.start)
+        inside = F.pmod(since, F.lit(self.stretch))
+        at = F.round((since - inside) / F.lit(self.stretch)).cast("int")
+        bins = F.get(first, at + 1) - F.get(first, at)
+        return F.get(first, at) + F.floor(inside / (F.floor(F.lit(self.stretch) / bins) + 1))
+
+
+def choose_bins(ticks: DataFrame, time_col: str = "datetime", ticks_per_bin: int = TICKS_PER_BIN) -> TickBins:
+    """Bins for the times in ``ticks``, from one count per day; one row per day with ticks reaches the driver."""
+    day = F.floor(micros(time_col) / F.lit(MICROS_PER_DAY)).alias("day")
+    rows = ticks.where(F.col(time_col).isNotNull()).groupBy(day).count().collect()
+    return TickBins.from_days({r[0]: r[1] for r in rows}, ticks_per_bin)
+
+
+def time_bin(ts: Column, bins: TickBins | int) -> Column:
+    """Number of the bin holding ``ts``; a number for ``bins`` is one width for all, in microseconds."""
+    return bins.of(ts) if isinstance(bins, TickBins) else F.floor(micros(ts) / F.lit(bins))
 
 
 def _tie_order(order_cols: tuple[str, ...]) -> list[Column]:
@@ -82,7 +112,7 @@ def bin_carry(bins: DataFrame) -> DataFrame:
 def previous_timestamp(ticks: DataFrame, time_col: str = "datetime",
                        order_cols: tuple[str, ...] = ("amount",),
                        out: str = "prev_timestamp",
-                       bin_micros: int | None = None,
+                       bins: TickBins | int | None = None,
                        keep_untimed: bool = True) -> DataFrame:
     """Add ``out``: the time of the row just before each row in one time-ordered series.
 
@@ -91,10 +121,10 @@ def previous_timestamp(ticks: DataFrame, time_col: str = "datetime",
     get NULL.  Rows tied on every ordering column are interchangeable.  With
     ``keep_untimed`` false, rows with a NULL time are dropped instead.
     """
-    if bin_micros is None:
-        bin_micros = choose_bin_micros(ticks, time_col)
+    if bins is None:
+        bins = choose_bins(ticks, time_col)
     t = F.col(time_col)
-    timed = ticks.where(t.isNotNull()).withColumn(_BIN, time_bin(t, bin_micros))
+    timed = ticks.where(t.isNotNull()).withColumn(_BIN, time_bin(t, bins))
     in_bin = Window.partitionBy(_BIN).orderBy(t.asc(), *_tie_order(order_cols))
     lagged = timed.withColumn("_prev_in_bin", F.lag(t).over(in_bin))
     carry = bin_carry(timed.groupBy(_BIN).agg(F.max(t).alias("_bin_last")))
@@ -109,7 +139,7 @@ def previous_timestamp(ticks: DataFrame, time_col: str = "datetime",
 
 def price_ranges(ticks: DataFrame, closed: str = "both", time_col: str = "datetime",
                  order_cols: tuple[str, ...] = ("amount",),
-                 bin_micros: int | None = None) -> DataFrame:
+                 bins: TickBins | int | None = None) -> DataFrame:
     """Ticks with a non-NULL time, each with ``prev_timestamp`` and its range ``[_lo, _hi]``.
 
     ``closed="both"``: tick k covers ``[p, t]``, with ``p = t`` for the first tick.
@@ -118,7 +148,7 @@ def price_ranges(ticks: DataFrame, closed: str = "both", time_col: str = "dateti
     """
     if closed not in ("both", "right"):
         raise ValueError(f"closed must be 'both' or 'right', not {closed!r}")
-    with_prev = previous_timestamp(ticks, time_col, order_cols, bin_micros=bin_micros, keep_untimed=False)
+    with_prev = previous_timestamp(ticks, time_col, order_cols, bins=bins, keep_untimed=False)
     ranged = (with_prev
               .withColumn("_lo", F.coalesce(F.col("prev_timestamp"), F.col(time_col)))
               .withColumn("_hi", F.col(time_col)))
@@ -129,7 +159,7 @@ def price_ranges(ticks: DataFrame, closed: str = "both", time_col: str = "dateti
 
 def interval_join(points: DataFrame, intervals: DataFrame, at: str, lo: str = "_lo", hi: str = "_hi",
                   closed: str = "both", first_flag: Column | None = None,
-                  bin_micros: int = MICROS_PER_HOUR) -> DataFrame:
+                  bins: TickBins | int = MICROS_PER_HOUR) -> DataFrame:
     """Inner join of each point to every interval holding it, on time bins.
 
     ``closed="both"`` tests ``lo <= at <= hi``; ``closed="right"`` tests
@@ -137,10 +167,10 @@ def interval_join(points: DataFrame, intervals: DataFrame, at: str, lo: str = "_
     tick's range is its own instant).  The result carries the columns of both
     sides; the caller selects from them by the aliases ``p`` and ``i``.
     """
-    p = points.withColumn(_BIN, time_bin(F.col(at), bin_micros)).alias("p")
+    p = points.withColumn(_BIN, time_bin(F.col(at), bins)).alias("p")
     i = (intervals
-         .withColumn(_BIN, F.explode(F.sequence(time_bin(F.col(lo), bin_micros),
-                                                time_bin(F.col(hi), bin_micros))))
+         .withColumn(_BIN, F.explode(F.sequence(time_bin(F.col(lo), bins),
+                                                time_bin(F.col(hi), bins))))
          .alias("i"))
     x, a, b = F.col(f"p.{at}"), F.col(f"i.{lo}"), F.col(f"i.{hi}")
     if closed == "both":
@@ -157,15 +187,15 @@ def interval_join(points: DataFrame, intervals: DataFrame, at: str, lo: str = "_
 def match_ticks(trades: DataFrame, ticks: DataFrame, closed: str = "both",
                 at: str = "transaction_date", time_col: str = "datetime",
                 order_cols: tuple[str, ...] = ("amount",),
-                bin_micros: int | None = None) -> DataFrame:
+                bins: TickBins | int | None = None) -> DataFrame:
     """Pair each trade with every tick whose price range holds its time.
 
     Returns the join of :func:`interval_join` (aliases ``p`` for the trade and
     ``i`` for the tick).  Trades with a NULL time, before the first tick or after
     the last get no row.
     """
-    if bin_micros is None:
-        bin_micros = choose_bin_micros(ticks, time_col)
-    ranges = price_ranges(ticks, closed, time_col, order_cols, bin_micros)
+    if bins is None:
+        bins = choose_bins(ticks, time_col)
+    ranges = price_ranges(ticks, closed, time_col, order_cols, bins)
     first = F.col("i.prev_timestamp").isNull() if closed == "right" else None
-    return interval_join(trades, ranges, at, closed=closed, first_flag=first, bin_micros=bin_micros)
+    return interval_join(trades, ranges, at, closed=closed, first_flag=first, bins=bins)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerkit.functions.money import side_amount, signed_usd_value
 from ledgerkit.functions.timeutil import instant
 from ledgerkit.labels import BUY, SELL, SILVER_AFTER, SILVER_BEFORE
-from ledgerkit.operators.intervals import match_ticks
+from ledgerkit.operators.intervals import TickBins, match_ticks
 
 CUSTOMER_KEY = ["customer_id", "name", "email", "usd_balance_original", "btc_balance_original"]
 SILVER_CUSTOMER_COLUMNS = CUSTOMER_KEY
@@ -70,7 +70,7 @@ def silver_prices(bronze: DataFrame) -> DataFrame:
 
 
 def gold_transactions(trades: DataFrame, ticks: DataFrame, closed: str = "both", buy: str = BUY,
-                      bin_micros: int | None = None) -> DataFrame:
+                      bins: TickBins | int | None = None) -> DataFrame:
     """Value each trade at the tick whose range holds its time.
 
     ``closed="both"``: a trade exactly on a tick other than the last matches it
@@ -78,7 +78,7 @@ def gold_transactions(trades: DataFrame, ticks: DataFrame, closed: str = "both",
     between the first and the last tick gets exactly one row.  Trades before
     the first tick, after the last, or without a time get no row.
     """
-    m = match_ticks(trades, ticks, closed=closed, bin_micros=bin_micros)
+    m = match_ticks(trades, ticks, closed=closed, bins=bins)
     return m.select(
         F.col("p.transaction_id").alias("transaction_id"),
         F.col("p.customer_id").alias("customer_id"),

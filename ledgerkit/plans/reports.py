@@ -16,7 +16,7 @@ from ledgerkit.functions.timeutil import (
     MICROS_PER_HOUR, instant, micros, seconds_between, to_datetime, utc_date, utc_hour_of_day,
     utc_hour_start)
 from ledgerkit.labels import BUY, SELL
-from ledgerkit.operators.intervals import interval_join, match_ticks, previous_timestamp
+from ledgerkit.operators.intervals import TickBins, choose_bins, interval_join, match_ticks, previous_timestamp
 
 # ---------------------------------------------------------------- daily flows
 
@@ -392,9 +392,9 @@ GROUP BY 1
 """
 
 
-def price_intervals(ticks: DataFrame, bin_micros: int | None = None) -> DataFrame:
+def price_intervals(ticks: DataFrame, bins: TickBins | int | None = None) -> DataFrame:
     """Each tick with the time of the tick before it (order: time, then amount, NULLs first)."""
-    return previous_timestamp(ticks.select("amount", "datetime"), bin_micros=bin_micros)
+    return previous_timestamp(ticks.select("amount", "datetime"), bins=bins)
 
 
 PRICE_INTERVALS_SQL = """
@@ -419,17 +419,17 @@ FROM price_ticks WHERE datetime IS NOT NULL GROUP BY datetime HAVING COUNT(*) >
 """
 
 
-def price_gaps(ticks: DataFrame, trades: DataFrame, min_gap_seconds: float = 3600.0,
-               bin_micros: int = MICROS_PER_HOUR) -> DataFrame:
+def price_gaps(ticks: DataFrame, trades: DataFrame, min_gap_seconds: float = 3600.0) -> DataFrame:
     """Stretches longer than ``min_gap_seconds`` without a tick, with the trades inside them."""
     instants = ticks.where(F.col("datetime").isNotNull()).select("datetime").distinct()
-    with_prev = previous_timestamp(instants, "datetime", order_cols=(), bin_micros=bin_micros, keep_untimed=False)
+    bins = choose_bins(instants)
+    with_prev = previous_timestamp(instants, "datetime", order_cols=(), bins=bins, keep_untimed=False)
     gaps = (with_prev.where(F.col("prev_timestamp").isNotNull())
             .select(F.col("prev_timestamp").alias("gap_start"), F.col("datetime").alias("gap_end"),
                     seconds_between("datetime", "prev_timestamp").alias("gap_seconds"))
             .where(F.col("gap_seconds") > min_gap_seconds))
     inside = interval_join(trades.select("transaction_date"), gaps, "transaction_date",
-                           lo="gap_start", hi="gap_end", closed="both", bin_micros=bin_micros)
+                           lo="gap_start", hi="gap_end", closed="both", bins=bins)
     counts = (inside.where((F.col("p.transaction_date") > F.col("i.gap_start"))
                            & (F.col("p.transaction_date") < F.col("i.gap_end")))
               .groupBy(F.col("i.gap_start").alias("gap_start")).agg(F.count(F.lit(1)).alias("trades_inside")))

@@ -48,7 +48,7 @@ def _values(df):
 def test_both_ends_closed(spark):
     trades = spark.createDataFrame(TRADES, TRADE_SCHEMA)
     ticks = spark.createDataFrame(TICKS, TICK_SCHEMA)
-    got = _values(gold_transactions(trades, ticks, closed="both", bin_micros=1_800_000_000))
+    got = _values(gold_transactions(trades, ticks, closed="both", bins=1_800_000_000))
     assert got == {"t2": [-200.0, -100.0], "t3": [100.0], "t4": [-800.0, -400.0], "t5": [400.0],
                    "t6": [100.0], "t8": [-200.0], "t9": [None]}
 
@@ -140,7 +140,7 @@ def test_binned_join_equals_brute_force(spark, ticks, trades, bin_seconds, close
     tr = [(f"t{i}", None if m is None else at(0, m)) for i, m in enumerate(trades)]
     tdf = spark.createDataFrame(tr, "transaction_id string, transaction_date timestamp")
     kdf = spark.createDataFrame(tk, TICK_SCHEMA)
-    m = match_ticks(tdf, kdf, closed=closed, bin_micros=bin_seconds * 1_000_000)
+    m = match_ticks(tdf, kdf, closed=closed, bins=bin_seconds * 1_000_000)
     got = sorted([(r[0], r[1].replace(tzinfo=timezone.utc) if r[1].tzinfo is None else r[1],
                    r[2].replace(tzinfo=timezone.utc) if r[2].tzinfo is None else r[2], r[3])
                   for r in m.select("p.transaction_id", "p.transaction_date", "i.datetime", "i.amount").collect()],
@@ -153,7 +153,7 @@ def test_binned_join_equals_brute_force(spark, ticks, trades, bin_seconds, close
 @given(tick_lists, st.sampled_from([60, 3600, 86400]))
 def test_binned_lag_equals_sorted_lag(spark, ticks, bin_seconds):
     tk = [(a, None if m is None else at(0, m)) for a, m in ticks]
-    df = previous_timestamp(spark.createDataFrame(tk, TICK_SCHEMA), bin_micros=bin_seconds * 1_000_000)
+    df = previous_timestamp(spark.createDataFrame(tk, TICK_SCHEMA), bins=bin_seconds * 1_000_000)
 
     def norm(v):
         return None if v is None else v.replace(tzinfo=timezone.utc) if v.tzinfo is None else v
@@ -172,7 +172,7 @@ def test_binned_lag_across_bin_groups(spark, ticks, group):
     saved = intervals.BINS_PER_GROUP
     intervals.BINS_PER_GROUP = group
     try:
-        df = previous_timestamp(spark.createDataFrame(tk, TICK_SCHEMA), bin_micros=60_000_000)
+        df = previous_timestamp(spark.createDataFrame(tk, TICK_SCHEMA), bins=60_000_000)
         rows = df.collect()
     finally:
         intervals.BINS_PER_GROUP = saved
@@ -182,3 +182,40 @@ def test_binned_lag_across_bin_groups(spark, ticks, group):
 
     got = sorted(repr((r[0], norm(r[1]), norm(r[2]))) for r in rows)
     assert got == sorted(repr(t) for t in _brute_prev(tk))
+
+
+def test_stray_ticks_leave_bins_small(spark):
+    """One tick in 1970 and one in 2100 beside half a year of ticks: bins and ranges stay bounded, and matches whole."""
+    from pyspark.sql import functions as F
+
+    from ledgerkit.operators.intervals import TICKS_PER_BIN, choose_bins, match_ticks, price_ranges, time_bin
+
+    even = spark.range(40_000).select(F.lit(1.0).alias("amount"), F.timestamp_seconds(1_767_225_600 + F.col("id") * 400).alias("datetime"))
+    stray = spark.sql("select 2d amount, timestamp'1970-01-02 03:00:00' datetime union all select 3d, timestamp'2100-05-06 07:00:00'")
+    ticks = even.union(stray)
+    bins = choose_bins(ticks)
+    # Bins of one day are equally wide, so the last day, which ends early, has fuller ones.
+    assert ticks.groupBy(time_bin(F.col("datetime"), bins)).count().agg(F.max("count")).first()[0] <= 3 * TICKS_PER_BIN
+    touched = time_bin(F.col("_hi"), bins) - time_bin(F.col("_lo"), bins) + 1
+    rows, longest = price_ranges(ticks, "right", bins=bins).agg(F.sum(touched), F.max(touched)).first()
+    assert rows <= 40_002 + bins.first[-1] and longest < 65_536
+    trades = spark.sql("""select 'old' id, timestamp'1999-01-01' transaction_date union all select 'within', timestamp'2026-02-01 00:00:01'
+        union all select 'late', timestamp'2099-01-01' union all select 'after', timestamp'2100-05-06 07:00:01'
+        union all select 'before', timestamp'1950-01-01' union all select 'far', timestamp'9000-01-01'""")
+    found = match_ticks(trades, ticks, "right").select("p.id", "i.amount").collect()
+    assert {tuple(r) for r in found} == {("old", 1.0), ("within", 1.0), ("late", 3.0)}
+
+
+@settings(max_examples=20, deadline=None)
+@given(tick_lists, trade_lists, st.sampled_from([1, 2]), st.sampled_from(["both", "right"]))
+def test_join_on_bins_from_the_ticks_equals_brute_force(spark, ticks, trades, spread, closed):
+    from ledgerkit.operators.intervals import choose_bins, match_ticks
+
+    tk = [(a, None if m is None else at(0, m * 60 ** (spread - 1))) for a, m in ticks]
+    tr = [(f"t{i}", None if m is None else at(0, m * 60 ** (spread - 1))) for i, m in enumerate(trades)]
+    kdf = spark.createDataFrame(tk, TICK_SCHEMA)
+    m = match_ticks(spark.createDataFrame(tr, "transaction_id string, transaction_date timestamp"), kdf, closed=closed,
+                    bins=choose_bins(kdf, ticks_per_bin=1))
+    got = [(r[0], r[1].replace(tzinfo=timezone.utc), r[2].replace(tzinfo=timezone.utc), r[3])
+           for r in m.select("p.transaction_id", "p.transaction_date", "i.datetime", "i.amount").collect()]
+    assert sorted(map(repr, got)) == sorted(map(repr, _brute_match(tr, tk, closed)))
