@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.components import connected
-from ledgerkit.llm.routing import bucket_count, bucket_slices, gathered, mark_members, returning_memory, send_texts_in_small_batches
+from ledgerkit.llm.routing import bucket_count, bucket_slices, gathered, join_by_frequency, mark_members, returning_memory, send_texts_in_small_batches
 from ledgerkit.llm.textwords import Words, mixed, words_of
 
 _LOW = np.uint64((1 << 30) - 1)
@@ -39,9 +39,10 @@ def near_copy_groups(documents: DataFrame, shingle: int = 5, percent: int = 80,
     family leave a task, never all pairs.
     """
     found = _grouped(documents, shingle, percent, id_column, text_column)
-    least = found.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))
-    return found.join(least, "root", "left").select(
-        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
+    linked = found.where("root is not null").withColumnRenamed("n", "n_shingles")
+    least = linked.groupBy("root").agg(F.min("id").alias("component_id"), F.count("*").alias("n"))
+    return (join_by_frequency(linked, least, "root", "key").select(F.col("id").alias(id_column), "n_shingles", "component_id")
+            .union(found.where("root is null").select("id", "n", "id")))
 
 
 def _grouped(documents: DataFrame, shingle: int, percent: int, id_column: str, text_column: str) -> DataFrame:
@@ -69,8 +70,10 @@ def keep_one_of_each_group(documents: DataFrame, shingle: int = 5, percent: int
     judged each for itself. Rows without an id or without words all stay.
     """
     found = _grouped(documents, shingle, percent, id_column, text_column).where("id is not null and n > 0")
-    first = found.where("root is not null").groupBy("root").agg(F.min(F.struct("id", "key")).alias("first"))
-    own = found.join(first, "root", "left").select("key", F.coalesce(F.col("first.key") != F.col("key"), F.lit(False)).alias("gone"))
+    linked = found.where("root is not null").select("root", "key", "id")
+    first = linked.groupBy("root").agg(F.min(F.struct("id", "key")).alias("first"), F.count("*").alias("n"))
+    own = (join_by_frequency(linked, first, "root", "key").select("key", (F.col("first.key") != F.col("key")).alias("gone"))
+           .union(found.where("root is null").select("key", F.lit(False))))
     copies = own.groupBy("key").agg(F.max("gone").alias("gone"), F.count("*").alias("n")).where("gone or n > 1").checkpoint()
     # Most documents have no copy and are never shuffled.
     marked = mark_members(documents.select(F.xxhash64(id_column, text_column).alias("key"), F.struct("*").alias("row")), copies)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.routing import bucket_count, bucket_of, bucket_slices, gathered, mark_members, returning_memory, send_texts_in_small_batches
+from ledgerkit.llm.routing import bucket_count, bucket_of, bucket_slices, gathered, join_by_frequency, mark_members, returning_memory, send_texts_in_small_batches
 from ledgerkit.llm.textwords import words_of
 
 _PRINT = np.uint32((1 << 30) - 1)
@@ -67,8 +67,8 @@ def passages(texts: DataFrame, window: int) -> DataFrame:
             .groupBy("key").agg(F.collect_set("place").alias("places")).checkpoint())
     windows = (mark_members(texts, hits).where("worth").drop("worth").dropDuplicates(["key"]).join(hits, "key")
                .mapInArrow(returning_memory(_windows(window, block)), "key long, start int, hash long"))
-    twice = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    edges = (windows.join(twice, "hash").groupBy("key").agg(F.sort_array(F.collect_list("start")).alias("starts"))
+    twice = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+    edges = (join_by_frequency(windows, twice, "hash", "key").groupBy("key").agg(F.sort_array(F.collect_list("start")).alias("starts"))
              .join(copies, "key", "left_anti").select("key", _merged(window)("starts").alias("edges")))
     return edges.union(copies.select("key", F.array(F.lit(0), F.lit(-1))))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FILTER_BITS = 1 << 23
+FREQUENT_KEYS, PARTS_OF_FREQUENT = 1000, 64
 TEXTS_PER_BATCH, BYTES_PER_BATCH = 500, 4 << 20
 
 
@@ -79,3 +80,19 @@ def mark_members(rows: DataFrame, keys: DataFrame, bits: int = FILTER_BITS) -> D
     byte = F.conv(F.hex(F.substring("bitmap_", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
     worth = F.coalesce(F.getbit(byte, bit.bitwiseAND(F.lit(7))) == 1, F.lit(False))
     return rows.join(F.broadcast(bitmaps), part == F.col("part_"), "left").withColumn("worth", worth).drop("part_", "bitmap_")
+
+
+def join_by_frequency(rows: DataFrame, groups: DataFrame, on: str, spread_by: str) -> DataFrame:
+    """Inner join of `rows` with `groups`, which has one row for each value of `on` and in `n` how many rows share it.
+
+    Values that hold over a thousandth of all these rows are dealt over 64 tasks each, by the
+    integer column `spread_by`. There are fewer than a thousand such values, so these are broadcast.
+    """
+    groups = groups.checkpoint()
+    total = groups.agg(F.sum("n")).first()[0] or 0
+    frequent = F.col("n") * FREQUENT_KEYS > F.lit(total)
+    known = F.broadcast(groups.where(frequent).select(on, F.lit(True).alias("frequent_")))
+    part = F.when(F.col("frequent_"), F.pmod(F.col(spread_by), F.lit(PARTS_OF_FREQUENT))).otherwise(0).cast("int")
+    parts = F.when(frequent, F.sequence(F.lit(0), F.lit(PARTS_OF_FREQUENT - 1))).otherwise(F.array(F.lit(0)))
+    return (rows.join(known, on, "left").withColumn("part_", part).drop("frequent_")
+            .join(groups.withColumn("part_", F.explode(parts)).drop("n"), [on, "part_"]).drop("part_"))

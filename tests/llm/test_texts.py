@@ -18,7 +18,7 @@ from ledgerkit.llm.mixture import mix_sources
 from ledgerkit.llm.near_copies import _similar_pairs, keep_one_of_each_group, near_copy_groups
 from ledgerkit.llm.quality_votes import quality_posterior
 from ledgerkit.llm.repeated_passages import remove_repeated_passages
-from ledgerkit.llm.routing import mark_members
+from ledgerkit.llm.routing import join_by_frequency, mark_members
 
 
 def lower(text):
@@ -217,3 +217,12 @@ def test_links_inside_a_family_match_brute_force():
     for part in (np.zeros(60, int), np.arange(60) % 2):
         pairs = [(i, j) for i in range(60) for j in range(i + 1, 60) if similar(i, j) and (not part.any() or part[i] != part[j])]
         assert groups(_similar_pairs(sets, part, 80)) == groups(pairs)
+
+
+def test_joining_frequent_values_loses_and_repeats_nothing(spark):
+    rows = spark.range(6000).select(F.col("id").alias("by"), F.when(F.col("id") < 3000, -1).otherwise(F.col("id") % 2500).alias("v"))
+    groups = rows.groupBy("v").agg(F.count("*").alias("n"), F.min("by").alias("least")).where("n > 1")
+    joined = join_by_frequency(rows, groups, "v", "by")
+    assert joined.columns == ["v", "by", "least"]
+    assert not joined.exceptAll(rows.join(groups, "v").select("v", "by", "least")).count() and joined.count() == 4000
+    assert join_by_frequency(rows, groups.where("n < 0"), "v", "by").count() == 0
