@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.operators.merge import MergeConflictError, merge_if_changed, merge_insert_only, merge_upsert
 from ledgerkit.plans import build
-from ledgerkit.sources.tables import Layout, commit_new_state, create_table_as, insert_overwrite
+from ledgerkit.sources.tables import Layout, commit_new_state, create_table_as, insert_overwrite, stored_once
 
 # Keyed rows made up for the tests.
 SCHEMA = "k int, v string"
@@ -150,3 +150,15 @@ def test_day_partitioned_export_replaces_on_rerun(spark, small_dir):
     assert back.count() == valued.count()
     days = {d for d in os.listdir(out.removeprefix("file:")) if d.startswith("trade_day=")}
     assert len(days) == back.select("trade_day").distinct().count()
+
+
+def test_rows_stored_once_are_not_computed_again(spark):
+    rows = stored_once(spark.range(50).select("id", F.rand().alias("x")), "test_stored_once")
+    assert _rows(rows) == _rows(rows)
+
+
+def test_text_ids_take_less_room_than_their_length(spark):
+    layout = Layout.scratch(spark, "test_packed_ids")
+    create_table_as(spark.range(0, 20_000, 1, 1).select(F.expr("uuid()").alias("transaction_id")), layout.silver_transactions)
+    files = spark.table(layout.silver_transactions).select("_metadata.file_size").distinct()
+    assert files.agg(F.sum("file_size")).first()[0] < 20_000 * 25
