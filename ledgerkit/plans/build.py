@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.timeutil import instant
 from ledgerkit.labels import BUY, SELL, SILVER_AFTER, SILVER_BEFORE
-from ledgerkit.operators.merge import MergeConflictError, merge_if_changed, merge_upsert, new_rows
+from ledgerkit.operators.merge import MergeConflictError, conflicts_raised, merge_in_one_pass, merge_upsert, new_rows
 from ledgerkit.plans.ledger import (
     GOLD_COMPARED, SILVER_TRADE_COLUMNS, gold_customers, gold_transactions, silver_customers,
     silver_prices, silver_transactions)
 from ledgerkit.sources.tables import (
-    Layout, commit_new_state, create_table_as, ensure_checkpoint_dir, insert_overwrite, replace_table_as)
+    Layout, commit_new_state, create_table_as, insert_overwrite, replace_table_as, stored_once)
 
 
 def build_silver(spark: SparkSession, layout: Layout, customers: DataFrame, excluded: DataFrame,
@@ -77,7 +77,7 @@ def insert_new_keys(spark: SparkSession, name: str, source: DataFrame, keys: lis
     """Insert-only merge into table ``name``: append source rows whose key is new.
 
     The new rows are counted before anything is written and frozen in the
-    shared checkpoint folder, since recomputing the anti join after the append
+    shared folder, since recomputing the anti join after the append
     would find them present.  The append goes through a new state folder, so a
     stopped run leaves the table as it was and a rerun completes it.
     ``before_write`` is called once the new rows are frozen and counted, and
@@ -89,9 +89,8 @@ def insert_new_keys(spark: SparkSession, name: str, source: DataFrame, keys: lis
     Spark's file commit protocol; a job stopped during that commit can leave
     part of the batch, which a rerun does not repeat (those keys are present).
     """
-    ensure_checkpoint_dir(spark)
     target = spark.table(name)
-    fresh = new_rows(target, source, keys).checkpoint(eager=True)
+    fresh = stored_once(new_rows(target, source, keys), "new_rows")
     n = fresh.count()
     if before_write is not None:
         before_write()
@@ -120,16 +119,15 @@ def refresh_gold_transactions(spark: SparkSession, layout: Layout, closed: str =
     """Reprice every silver trade, update changed gold rows and insert new ones.
 
     Raises :class:`~ledgerkit.operators.merge.MergeConflictError`, leaving the
-    table unchanged, if a gold row matches several repriced rows.  The
-    repricing is frozen in the shared checkpoint folder first, so the key
-    check and the merge read it once and see the same rows.
+    table unchanged, if a gold row matches several repriced rows.  Keys are
+    checked while the merge is written, so each side is moved once.
     """
-    ensure_checkpoint_dir(spark)
     source = gold_transactions(spark.table(layout.silver_transactions), spark.table(layout.silver_prices),
-                               closed=closed, buy=buy).checkpoint(eager=True)
+                               closed=closed, buy=buy)
     target = spark.table(layout.gold_transactions)
-    commit_new_state(spark, layout.gold_transactions,
-                     merge_if_changed(target, source, ["transaction_id"], GOLD_COMPARED))
+    with conflicts_raised():
+        commit_new_state(spark, layout.gold_transactions,
+                         merge_in_one_pass(target, source, ["transaction_id"], GOLD_COMPARED))
     return spark.table(layout.gold_transactions)
 
 
@@ -137,15 +135,14 @@ def refresh_gold_customers(spark: SparkSession, layout: Layout, buy: str = BUY,
     """Recompute every balance and upsert it into gold customers on ``customer_id``.
 
     Raises :class:`~ledgerkit.operators.merge.MergeConflictError`, leaving the
-    table unchanged, if a gold row matches several recomputed rows.  The
-    balances are frozen in the shared checkpoint folder first, so the key check
-    and the merge read them once and see the same rows.
+    table unchanged, if a gold row matches several recomputed rows.  Keys are
+    checked while the merge is written.
     """
-    ensure_checkpoint_dir(spark)
     source = gold_customers(spark.table(layout.silver_customers), spark.table(layout.gold_transactions),
-                            buy=buy, sell=sell).checkpoint(eager=True)
+                            buy=buy, sell=sell)
     target = spark.table(layout.gold_customers)
-    commit_new_state(spark, layout.gold_customers, merge_upsert(target, source, ["customer_id"]))
+    with conflicts_raised():
+        commit_new_state(spark, layout.gold_customers, merge_in_one_pass(target, source, ["customer_id"]))
     return spark.table(layout.gold_customers)
 
 
