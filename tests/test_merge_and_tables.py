@@ -157,8 +157,6 @@ def test_rows_stored_once_are_not_computed_again(spark):
     assert _rows(rows) == _rows(rows)
 
 
-def test_text_ids_take_less_room_than_their_length(spark):
-    layout = Layout.scratch(spark, "test_packed_ids")
-    create_table_as(spark.range(0, 20_000, 1, 1).select(F.expr("uuid()").alias("transaction_id")), layout.silver_transactions)
-    files = spark.table(layout.silver_transactions).select("_metadata.file_size").distinct()
-    assert files.agg(F.sum("file_size")).first()[0] < 20_000 * 25
+def test_text_ids_stored_once_take_less_room_than_their_length(spark):
+    rows = stored_once(spark.range(0, 20_000, 1, 1).select(F.expr("uuid()").alias("transaction_id")), "test_packed_ids")
+    assert rows.select("_metadata.file_size").distinct().agg(F.sum("file_size")).first()[0] < 20_000 * 25
