@@ -26,7 +26,7 @@ once written is only ever replaced, never emptied.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,6 @@ from ledgerkit.functions.timeutil import utc_date
 from ledgerkit.labels import BUY
 from ledgerkit.operators.intervals import previous_timestamp
 from ledgerkit.plans.ledger import GOLD_TRADE_COLUMNS, gold_transactions
-from ledgerkit.sources.tables import ensure_checkpoint_dir
 from ledgerkit.streaming.ingest import TRADE_SCHEMA, read_parquet_stream
 
 TICK_COLUMNS = ["amount", "datetime"]
@@ -161,6 +160,12 @@ def affected_days(store: TickStore, new_batch: int, new_trade_days: DataFrame) -
     return days.unionByName(new_trade_days).distinct()
 
 
+def trades_on_days(spark: SparkSession, state: str, days: list[date]) -> DataFrame:
+    """Recorded trades of some days, read from the folders of these days alone and in tasks of any share of a day."""
+    return (spark.read.schema(_TRADE_STATE).parquet(f"{state}/trades").where(F.col("trade_day").isin(days))
+            .select(*TRADE_COLUMNS))
+
+
 def stream_trade_valuation(spark: SparkSession, trades_path: str, ticks_path: str, ticks_schema,
                            output: str, state: str, checkpoint: str, buy: str = BUY) -> StreamingQuery:
     """Start the valuation stream; the priced trades accumulate under ``output``."""
@@ -177,15 +182,11 @@ def stream_trade_valuation(spark: SparkSession, trades_path: str, ticks_path: st
          .partitionBy("trade_day", "batch").parquet(f"{state}/trades"))
         TickStore.record(new_ticks, state)
         store = TickStore.read(s, state)
-        all_trades = s.read.schema(_TRADE_STATE).parquet(f"{state}/trades")
-        # Frozen once: it feeds both the day range and the semi join below.
-        ensure_checkpoint_dir(s)
-        days = affected_days(store, batch_id, new_trades.select("trade_day").distinct()).checkpoint(eager=True)
-        first_day, last_day = days.agg(F.min("trade_day"), F.max("trade_day")).first()
-        if first_day is None:
+        days = [r[0] for r in affected_days(store, batch_id, new_trades.select("trade_day").distinct()).collect()]
+        if not days:
             return
-        touched = (all_trades.where(F.col("trade_day").between(F.lit(first_day), F.lit(last_day)))
-                   .join(days, "trade_day", "left_semi").select(*TRADE_COLUMNS))
+        first_day, last_day = min(days), max(days)
+        touched = trades_on_days(s, state, days)
         start = datetime(first_day.year, first_day.month, first_day.day, tzinfo=timezone.utc)
         end = datetime(last_day.year, last_day.month, last_day.day, tzinfo=timezone.utc) + timedelta(days=1)
         ticks = tick_window(store, start, end).select(*TICK_COLUMNS)

@@ -168,3 +168,13 @@ def test_tick_store_finds_neighbours_across_empty_days(spark):
     assert "PartitionFilters" in plan and "tick_day" in plan.split("PartitionFilters")[1].split("]")[0]
     window_ticks = valuation.tick_window(store, T0 + 2 * 24 * h, T0 + 3 * 24 * h)
     assert sorted(r[0] for r in window_ticks.select("amount").collect()) == [110.0, 120.0]
+
+
+def test_repricing_reads_recorded_trades_by_day_without_moving_them(spark, tmp_path):
+    days = [T0 + timedelta(days=k) for k in range(3)]
+    trades = spark.createDataFrame([(f"t{k}", "c", "compra", 1.0, d, d.date(), 0) for k, d in enumerate(days)], valuation._TRADE_STATE)
+    trades.write.partitionBy("trade_day", "batch").parquet(f"{tmp_path}/trades")
+    found = valuation.trades_on_days(spark, str(tmp_path), [days[0].date(), days[2].date()])
+    assert sorted(r[0] for r in found.collect()) == ["t0", "t2"]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "trade_day" in plan.split("PartitionFilters")[1].split("]")[0]
