@@ -409,7 +409,7 @@ def customer_statement(spark: SparkSession, folder: str) -> DataFrame:
 def realised_gains_by_sale(spark: SparkSession, folder: str) -> DataFrame:
     """Cost, proceeds and gain of each BTC sale, with the customer's earliest purchases used up first."""
     i = _inputs(spark, folder)
-    trades = reports.latest_trade_version(i.trades)
+    trades = reports.latest_trade_version(i.trades.drop("usd_value"))
     return gains.realised_gains(ledger.gold_transactions(trades, ledger.silver_prices(i.price_ticks), closed="right"))
 
 

@@ -71,3 +71,12 @@ def test_stored_trades(spark, small_dir):
     expected = queue_gains([tuple(r) for r in valued.collect()])
     assert result(jobs.realised_gains_by_sale(spark, small_dir)) == expected
     assert realised_gains(valued.limit(0)).count() == 0
+
+
+def test_sums_are_kept_as_columns_that_later_steps_pick_from(spark):
+    rows = [("a", "c", 1.0, "compra", -10.0, datetime(2026, 3, 2, tzinfo=timezone.utc)),
+            ("b", "c", 0.5, "venda", 8.0, datetime(2026, 3, 20, tzinfo=timezone.utc))]
+    found = realised_gains(spark.createDataFrame(rows, SCHEMA))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and "ExistingRDD" not in plan
+    assert [(r.covered_btc, r.cost_usd, r.gain_usd) for r in found.collect()] == [(0.5, 5.0, 3.0)]
