@@ -17,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerkit.sources import quotes
 from ledgerkit.sources.files import CUSTOMER_SCHEMA
 
+LISTING_TASKS = 64
+
 TRADE_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.StringType()),
     T.StructField("customer_id", T.StringType()),
@@ -64,9 +66,20 @@ def read_json_stream(spark: SparkSession, path: str, schema: T.StructType = CUST
 def stream_json(spark: SparkSession, path: str, table: str, checkpoint: str,
                 schema: T.StructType = CUSTOMER_SCHEMA) -> StreamingQuery:
     """Append each newly landed customer document to ``table`` once."""
+    list_files_together(spark)
     return append_stream(read_json_stream(spark, path, schema), table, checkpoint)
 
 
+def list_files_together(spark: SparkSession) -> None:
+    """Let the session look up files in at most ``LISTING_TASKS`` tasks, rather than one task for each file.
+
+    Every task reports to the driver, which outweighs what it has to say about one small file.
+    The setting stays, since a running stream looks up its new files with the session's settings.
+    """
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    spark.conf.set(name, min(LISTING_TASKS, int(spark.conf.get(name))))
+
+
 def read_parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Newly landed Parquet files under ``path`` (recursively), in arrival order."""

@@ -178,3 +178,17 @@ def test_repricing_reads_recorded_trades_by_day_without_moving_them(spark, tmp_p
     assert sorted(r[0] for r in found.collect()) == ["t0", "t2"]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "trade_day" in plan.split("PartitionFilters")[1].split("]")[0]
+
+
+def test_new_documents_are_looked_up_in_few_tasks(spark):
+    root, checkpoint = new_work_folder(spark, "landing"), new_work_folder(spark, "checkpoint")
+    for k in range(streams.LISTING_TASKS + 40):
+        _write(root, f"{k}.json", f'{{"customer_id": "c{k}"}}')
+    table = Layout.scratch(spark, "few_tasks").bronze_customers
+    query = streams.stream_json(spark, root, table, checkpoint)
+    streams.run_until_caught_up(query)
+    tracker = spark.sparkContext._jsc.sc().statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).get().stageIds()]
+    tasks = [tracker.getStageInfo(s).get().numTasks() for s in stages]
+    assert tasks and max(tasks) <= streams.LISTING_TASKS
+    assert spark.table(table).count() == streams.LISTING_TASKS + 40
