@@ -130,3 +130,13 @@ def test_sound_ticks_with_even_counts_and_single_days(spark):
     # Medians: 25 on the first day, 7 on the second.
     found = quality.sound_ticks(spark.createDataFrame(ticks, "amount float, base string, currency string, datetime timestamp"))
     assert sorted(r.amount for r in found.collect()) == [7.0, 20.0, 30.0]
+
+
+def test_repeated_ids_are_looked_for_by_their_hashes(spark):
+    ids = spark.createDataFrame([("a",), ("b",), ("a",), (None,), (None,)], "transaction_id string")
+    shared = upkeep.shared_hashes(ids)
+    assert shared.count() == 1
+    moved = [line for line in shared._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert moved and not any("transaction_id" in line for line in moved)
+    with pytest.raises(MergeConflictError, match="more than once: a$"):
+        upkeep._refuse_repeated_ids(ids)
