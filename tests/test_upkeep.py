@@ -81,6 +81,30 @@ def test_repricing_changes_equals_repricing_everything(spark):
     assert _rows(upkeep.gold_trades(spark, layout)) == before
 
 
+def test_gold_follows_the_silver_state_it_is_given(spark):
+    """The next silver refresh may run before gold has caught up with the last one."""
+    layout = Layout.scratch(spark, "test_silver_ahead")
+    at = lambda day: START + timedelta(days=day)
+    holder = lambda name: spark.createDataFrame([("c", name, None, 10.0, 100.0, START)], CUSTOMERS)
+    bought = lambda day: spark.createDataFrame([(f"t{day}", "c", "compra", 1.0, at(day))], TRADES)
+    tick = lambda day: spark.createDataFrame([(float(day), at(day))], "amount float, datetime timestamp")
+    upkeep.build_ledger(spark, layout, holder("old"), [], bought(1), tick(1), after="2026-02-01", before="2027-01-01")
+    states = [upkeep.refresh_silver(spark, layout, holder(name), [], bought(day), tick(day), START) for name, day in (("new", 2), ("newest", 3))]
+    found = []
+    for state in states:
+        assert state.added == {"trades": 1, "ticks": 1}
+        upkeep.refresh_gold(spark, layout, state)
+        row = spark.table(layout.gold_customers).first()
+        found.append((row["name"], row["total_transactions"], row["usd_balance_final"]))
+    assert found == [("new", 2, 97.0), ("newest", 3, 94.0)]
+
+
+def test_location_of_a_table_with_a_column_of_that_name(spark):
+    name = Layout.scratch(spark, "test_location").silver_prices
+    create_table_as(spark.sql("select 1 as Location"), name)
+    assert table_location(spark, name).endswith("/bitcoin_price")
+
+
 def test_second_build_is_refused(spark):
     layout = Layout.scratch(spark, "test_second_build")
     build = lambda name: upkeep.build_ledger(
